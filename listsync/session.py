@@ -36,7 +36,7 @@ def shared_dir(spark: SparkSession) -> str:
     it is missing instead of guessing a local path.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured is None:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     if sc.getCheckpointDir() is None:
