@@ -113,3 +113,29 @@ LIST_MAX_ID_SQL = "SELECT list_name, max(ent_num) AS max_ent_num FROM list_entri
 LIST_EXPORT_ACTIVE_SQL = """
 SELECT ent_num, rtrim(spec_name) AS name, remark, updated_date FROM list_entries
 WHERE list_name = 'main' AND group_id = 1 AND d_ind = 'N'"""
+
+STREAM_MARKER_MESSAGES_SQL = """
+SELECT id, client_reference_no, created_date, channel
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY created_date DESC, raw_message DESC,
+                                   client_reference_no DESC NULLS LAST, channel DESC NULLS LAST) AS rn
+      FROM pay_messages
+      WHERE contains(raw_message, 'False Hit') OR contains(raw_message, 'false hit')
+         OR contains(raw_message, 'Not Match'))
+WHERE rn = 1"""
+
+STREAM_MESSAGE_DEDUP_SQL = LOAD_MESSAGE_STORE_SQL
+
+STREAM_HITS_PER_RULE_HOUR_SQL = """
+SELECT rule_id, date_trunc('hour', screened_at) AS hour, count(*) AS results,
+       count(*) FILTER (WHERE lower(hit_result) = 'true') AS true_hits
+FROM screen_results GROUP BY 1, 2"""
+
+STREAM_MESSAGE_SCREENING_JOIN_SQL = f"""WITH {STORE_ROWS_CTE}
+SELECT m.id, r.log_id, m.created_date, r.screened_at
+FROM store_rows m JOIN screen_results r
+  ON m.client_reference_no = r.transaction_ref OR m.id = r.original_message_id
+WHERE r.screened_at BETWEEN m.created_date AND m.created_date + INTERVAL 24 HOUR"""
+
+STREAM_FALSE_HIT_ALERTS_SQL = """
+SELECT log_id, rule_id, detected_name, screened_at FROM screen_results
+WHERE lower(hit_result) = 'true' AND lower(trim(manual_action)) = 'not match'"""

@@ -12,9 +12,8 @@ import duckdb
 
 from listsync.sources.tables import SCHEMAS, table_path
 
-PLAN_MODULES = ("feed_details", "main_flow", "ownership_flow", "sync_run", "investigation", "list_reports",
-                "feed_reports", "screening_reports", "message_jobs")
-
+PLAN_MODULES = ("plans.feed_details", "plans.main_flow", "plans.ownership_flow", "plans.sync_run", "plans.investigation",
+                "plans.list_reports", "plans.feed_reports", "plans.screening_reports", "plans.message_jobs", "streaming.jobs")
 
 def data_dir(scale: str) -> str:
     """Folder of one scale (``sf0.001``, ``odd``, ...) under TEST_DATA_DIR."""
@@ -24,7 +23,7 @@ def data_dir(scale: str) -> str:
 def job(name: str):
     """The (spark, tables_dir) job of query ``name``."""
     for module in PLAN_MODULES:
-        mod = import_module(f"listsync.plans.{module}")
+        mod = import_module(f"listsync.{module}")
         if hasattr(mod, f"{name}_job"):
             return getattr(mod, f"{name}_job")
     raise KeyError(name)
