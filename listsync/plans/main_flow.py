@@ -130,15 +130,17 @@ def sync_main(snapshot_rows: DataFrame, list_entries: DataFrame, group: int = co
     are numbered after the greatest id of the whole main list (0 if empty)
     in (entity_id, name) order.
     """
-    snapshot_rows = materialize(snapshot_rows.select(*SNAPSHOT_COLUMNS), "main_snapshot")
-    require_snapshot(snapshot_rows, allow_empty)
     target = main_list(list_entries)
     in_group, passing = scope(target, "group_id", group)
     spec = main_spec(clock, group)
     base = F.coalesce(target.select(F.max("ent_num")).scalar(), F.lit(0))
-    diff = materialize(diff_snapshot(in_group.select(*MAIN_COLUMNS), snapshot_rows, spec), "main_diff")
+    # The diff is written once: inserts are numbered from it and every other
+    # row passes through; state and log are projections over written tables.
+    diff = materialize(diff_snapshot(in_group.select(*MAIN_COLUMNS), snapshot_rows.select(*SNAPSHOT_COLUMNS), spec),
+                       "main_diff")
+    require_snapshot(diff.where(F.col("in_source")), allow_empty)
     numbered = number_inserts(diff, base)
-    changes = materialize(change_frame(numbered, spec), "main_changes")
+    changes = change_frame(numbered, spec)
     state = changes.select("after.*").unionByName(passing.select(*MAIN_COLUMNS))
     log = log_rows(changes, [(c, c) if isinstance(c, str) else c for c in MAIN_LOG_COLUMNS]
                    + [("action_cd", F.col("action_cd")), ("action_dt", clock.utc)])

@@ -191,9 +191,10 @@ def sync_ownership(snapshot_rows: DataFrame, list_entries: DataFrame, clock: Run
     """
     if on_conflict not in ("fail", "reduce"):
         raise ValueError("on_conflict must be 'fail' or 'reduce'")
+    # The snapshot feeds the conflict check, the id lookup and the merge: write it once.
     snapshot_rows = materialize(snapshot_rows, "ownership_snapshot")
     require_snapshot(snapshot_rows, allow_empty)
-    conflicts = materialize(ownership_merge_conflicts(snapshot_rows, list_entries), "ownership_conflicts")
+    conflicts = ownership_merge_conflicts(snapshot_rows, list_entries)
     if on_conflict == "fail" and not conflicts.isEmpty():
         raise MergeConflictError("ownership entries would be updated more than once; fix the duplicate list keys")
     numbered = allocate_ownership_ids(snapshot_rows, list_entries)
@@ -201,7 +202,7 @@ def sync_ownership(snapshot_rows: DataFrame, list_entries: DataFrame, clock: Run
     in_group, passing = scope(target, "group_id", config.OWNERSHIP_GROUP)
     spec = ownership_spec(clock)
     diff = diff_snapshot(in_group.select(*OWNERSHIP_COLUMNS), numbered, spec)
-    changes = materialize(change_frame(diff, spec), "ownership_changes")
+    changes = change_frame(diff, spec)
     state = changes.select("after.*").unionByName(passing.select(*OWNERSHIP_COLUMNS))
     log = log_rows(changes, [(c, c) for c in OWNERSHIP_LOG_COLUMNS]
                    + [("user_id", F.lit(config.ACTOR)), ("action_cd", F.col("action_cd")),

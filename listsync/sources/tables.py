@@ -85,6 +85,12 @@ class Tables:
         self.folder = folder
         self._cache: dict[str, DataFrame] = {}
 
+    def with_table(self, name: str, df: DataFrame) -> "Tables":
+        """A copy whose table ``name`` is ``df`` (for example one dated feed snapshot)."""
+        out = Tables(self.spark, self.folder)
+        out._cache = {**self._cache, name: df}
+        return out
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
