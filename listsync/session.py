@@ -44,6 +44,22 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def literal_rows(spark: SparkSession, schema, rows: list[tuple]) -> DataFrame:
+    """A small DataFrame of literal rows built in the JVM (no Python worker involved).
+
+    Used for run markers and empty frames, never for data.
+    """
+    from pyspark.sql import functions as F
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    parts = [spark.range(1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+             for row in rows]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one job's output."""
     return f"{shared_dir(spark)}/listsync/{purpose}/{uuid.uuid4().hex}"

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from listsync.session import literal_rows
+
 from listsync.sources.store import _exists
 
 _CURRENT = T.StructType([T.StructField("version", T.StringType()), T.StructField("written_at", T.StringType())])
@@ -30,7 +32,7 @@ class VersionedFolder:
         version = f"{stamp}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(f"{self.root}/v={version}")
         row = [(version, datetime.now(timezone.utc).isoformat())]
-        self.spark.createDataFrame(row, _CURRENT).coalesce(1).write.mode("append").json(f"{self.root}/_current")
+        literal_rows(self.spark, _CURRENT, row).coalesce(1).write.mode("append").json(f"{self.root}/_current")
         return version
 
     def current(self) -> str | None:

@@ -1,16 +1,17 @@
-"""Message store: raw payment messages upserted by id, one version per batch.
+"""Message store: raw payment messages upserted by id.
 
 Layout under ``root``::
 
-    version=<n>/...      the whole store after the n-th loaded batch
-    _loads/              json rows (batch_id, version, loaded_at)
+    seq=<n>/...          rows of the n-th load, one per id (or a compacted base)
+    _loads/              json rows (batch_id, seq, kind, loaded_at)
     _rejected/batch=<id> rows of a batch without an id
 
-Each load writes the next version as (rows of the current version whose id
-the batch does not carry) plus (the batch collapsed to one row per id), and
-then records the batch; a batch id already recorded is not loaded again, so
-re-running a load changes nothing.  Versions are never overwritten, and the
-store's current state is the highest recorded version.
+A load appends only its own rows (collapsed to one per id) as the next
+sequence number and records it; a batch id already recorded is not loaded
+again, so re-running a load changes nothing.  Readers take, per id, the row
+of the highest sequence number, so a later batch replaces rows by id and adds
+new ids.  A write costs the size of its batch, not of the store; ``compact``
+folds everything into a new base when the number of loads grows.
 """
 
 from __future__ import annotations
@@ -21,11 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from listsync.session import literal_rows
+
 from listsync.sources.store import _exists
 from listsync.sources.tables import PAY_MESSAGES
 
-_LOADS = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("version", T.LongType()),
-                       T.StructField("loaded_at", T.StringType())])
+_LOADS = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("seq", T.LongType()),
+                       T.StructField("kind", T.StringType()), T.StructField("loaded_at", T.StringType())])
 STORE_COLUMNS = ["id", "client_reference_no", "channel", "created_date", "raw_message"]
 
 
@@ -47,37 +50,52 @@ class MessageStore:
         path = f"{self.root}/_loads"
         return self.spark.read.schema(_LOADS).json(path) if _exists(self.spark, path) else None
 
-    def current_version(self) -> int:
+    def _record(self, batch_id: str, seq: int, kind: str) -> None:
+        row = [(batch_id, seq, kind, datetime.now(timezone.utc).isoformat())]
+        literal_rows(self.spark, _LOADS, row).coalesce(1).write.mode("append").json(f"{self.root}/_loads")
+
+    def _state(self) -> tuple[int, int]:
+        """(last sequence number, sequence number of the newest compacted base or 0)."""
         loads = self._loads()
         if loads is None:
-            return 0
-        return loads.agg(F.max("version")).collect()[0][0] or 0
+            return 0, 0
+        row = loads.agg(F.max("seq"), F.max(F.when(F.col("kind") == "compact", F.col("seq")))).collect()[0]
+        return row[0] or 0, row[1] or 0
 
     def read(self) -> DataFrame:
-        version = self.current_version()
-        if version == 0:
-            return self.spark.createDataFrame([], PAY_MESSAGES).select(*STORE_COLUMNS)
-        return self.spark.read.schema(PAY_MESSAGES).parquet(f"{self.root}/version={version}").select(*STORE_COLUMNS)
+        """One row per id: the row of the newest load that carries the id."""
+        last, base = self._state()
+        if last == 0:
+            return literal_rows(self.spark, PAY_MESSAGES, []).select(*STORE_COLUMNS)
+        schema = T.StructType(list(PAY_MESSAGES.fields) + [T.StructField("seq", T.LongType())])
+        rows = (self.spark.read.schema(schema).parquet(self.root)
+                .where((F.col("seq") >= F.lit(max(base, 1))) & (F.col("seq") <= F.lit(last))))
+        newest = F.max(F.struct("seq", "created_date", "raw_message", "client_reference_no", "channel")).alias("_r")
+        return (rows.groupBy("id").agg(newest)
+                    .select("id", "_r.client_reference_no", "_r.channel", "_r.created_date", "_r.raw_message"))
 
     def load(self, batch: DataFrame, batch_id: str) -> int:
-        """Upsert one batch; returns the store version holding it."""
+        """Upsert one batch; returns its sequence number."""
         loads = self._loads()
         if loads is not None:
-            seen = loads.where(F.col("batch_id") == batch_id).select("version").collect()
+            seen = loads.where((F.col("batch_id") == batch_id) & (F.col("kind") == "batch")).select("seq").collect()
             if seen:
                 return seen[0][0]
-        version = self.current_version()
+        seq = self._state()[0] + 1
         rejected = batch.where(F.col("id").isNull())
         if not rejected.isEmpty():
             rejected.write.mode("errorifexists").parquet(f"{self.root}/_rejected/batch={batch_id}")
-        incoming = message_store_rows(batch)
-        kept = self.read().join(incoming.select("id"), "id", "left_anti")
-        new_version = version + 1
-        kept.unionByName(incoming).select(*STORE_COLUMNS).write.mode("errorifexists").parquet(
-            f"{self.root}/version={new_version}")
-        record = [(batch_id, new_version, datetime.now(timezone.utc).isoformat())]
-        self.spark.createDataFrame(record, _LOADS).coalesce(1).write.mode("append").json(f"{self.root}/_loads")
-        return new_version
+        message_store_rows(batch).select(*STORE_COLUMNS).write.mode("errorifexists").parquet(f"{self.root}/seq={seq}")
+        self._record(batch_id, seq, "batch")
+        return seq
+
+    def compact(self) -> int:
+        """Write the current rows as a new base; later reads skip the older loads."""
+        current = self.read()
+        seq = self._state()[0] + 1
+        current.write.mode("errorifexists").parquet(f"{self.root}/seq={seq}")
+        self._record(f"compact-{seq}", seq, "compact")
+        return seq
 
 
 def read_message_files(spark: SparkSession, path: str) -> DataFrame:

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from listsync.session import literal_rows
+
 PUBLISHED = "_published"
 _PUBLISHED_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -73,7 +75,7 @@ class ListStore:
     def publish(self, run_id: str, attempt: str) -> None:
         """Make an attempt the visible result of its run (append one marker row)."""
         row = [(run_id, attempt, datetime.now(timezone.utc).isoformat())]
-        (self.spark.createDataFrame(row, _PUBLISHED_SCHEMA).coalesce(1)
+        (literal_rows(self.spark, _PUBLISHED_SCHEMA, row).coalesce(1)
              .write.mode("append").json(f"{self.root}/{PUBLISHED}"))
 
     # -- reading -----------------------------------------------------------
@@ -81,7 +83,7 @@ class ListStore:
         """Published attempts, one row per run (the first published attempt wins)."""
         path = f"{self.root}/{PUBLISHED}"
         if not _exists(self.spark, path):
-            return self.spark.createDataFrame([], _PUBLISHED_SCHEMA)
+            return literal_rows(self.spark, _PUBLISHED_SCHEMA, [])
         marks = self.spark.read.schema(_PUBLISHED_SCHEMA).json(path)
         return (marks.groupBy("run_id")
                      .agg(F.min_by("attempt", "published_at").alias("attempt"),
