@@ -24,7 +24,7 @@ def test_decision_table(spark):
         list_row(8, None, "Other", "17", "20200101", "N"),
         list_row(9, 5, "Updated", "11", "20200101", "N"),
         list_row(10, 1, "Older", "18", "20200101", "n"),
-        list_row(11, 1, "Acme", "19", "20200101", "N"),
+        list_row(11, 1, "Acme ", "19", "20200101", "N"),
     ])
     source = snapshot_frame(spark, [
         snapshot_row(10, "Reactivated", "20200101"),
@@ -32,7 +32,7 @@ def test_decision_table(spark):
         snapshot_row(12, "Same", "20200101"),
         snapshot_row(13, "NoDate", "20210101"),
         snapshot_row(18, "Older", "20190101"),
-        snapshot_row(19, "Acme ".rstrip(), "20200101"),
+        snapshot_row(19, "Acme", "20200101"),
         snapshot_row(20, "New", "20220101"),
     ])
     result = sync_main(source, target, group=1)
@@ -44,8 +44,9 @@ def test_decision_table(spark):
     # Other groups, NULL groups included, pass through untouched.
     assert state[8].d_ind == "N" and state[8].updated_date == "20200101"
     assert state[9].updated_date == "20200101"
-    # Unchanged rows keep every column.
+    # Unchanged rows keep every column; a stored name with a trailing space still matches.
     assert state[3].address == "old address" and state[4].updated_date is None
+    assert state[11].spec_name == "Acme " and state[11].d_ind == "N"
     # Updates take the snapshot details and reset delete stamps; keep creation columns.
     up = state[2]
     assert (up.updated_date, up.d_ind, up.address, up.state, up.enter_flag) == ("20210101", "N", "new address", "", "D")
