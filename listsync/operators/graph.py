@@ -21,7 +21,7 @@ def star_edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
                  .unionByName(links.select(F.col("center").alias("src"), F.col("node").alias("dst"))))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node of its component (``node``, ``component``).
 
     Min-label propagation with pointer jumping: each round every node takes
@@ -30,8 +30,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     surviving executor loss), and the loop stops when no label changes; each
     round's check is one small count on the driver.
     """
+    edges = materialize(edges, "component_edges")
     labels = materialize(nodes.select(F.col("node"), F.col("node").alias("label")).distinct(), "components")
-    for _ in range(max_rounds):
+    while True:
         spread = (edges.join(labels.withColumnRenamed("node", "src"), "src")
                        .select(F.col("dst").alias("node"), "label"))
         best = (labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label")))

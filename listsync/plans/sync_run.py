@@ -39,7 +39,8 @@ def run_sync(tables: Tables, store: ListStore, clock: RunClock = RunClock(), gro
     """Run one sync and publish it; returns the run id.
 
     A run id that is already published is not run again, so repeating a
-    finished run changes nothing.  ``on_conflict`` is passed to the
+    finished run changes nothing.  Quarantined and rejected snapshot rows are
+    written with the run.  ``on_conflict`` is passed to the
     ownership sync; with ``"reduce"`` the conflicts found are written as the
     run's ``ownership_conflicts`` table.  ``after_write`` is called with each
     table name once that table is written (for progress reporting).
@@ -47,13 +48,20 @@ def run_sync(tables: Tables, store: ListStore, clock: RunClock = RunClock(), gro
     run_id = clock.run_id
     if store.published_attempt(run_id) is not None:
         return run_id
-    results = {}
+    results, snapshots = {}, {}
     if "main" in lists:
-        results["main"] = sync_main(main_snapshot(tables).rows, tables.list_entries, group, clock, allow_empty)
+        snapshots["main"] = main_snapshot(tables)
+        results["main"] = sync_main(snapshots["main"].rows, tables.list_entries, group, clock, allow_empty)
     if "ownership" in lists:
-        results["ownership"] = sync_ownership(ownership_snapshot(tables).rows, tables.list_entries, clock,
+        snapshots["ownership"] = ownership_snapshot(tables)
+        results["ownership"] = sync_ownership(snapshots["ownership"].rows, tables.list_entries, clock,
                                               on_conflict=on_conflict)
     attempt = store.new_attempt()
+    for name, snapshot in snapshots.items():
+        # Rows set aside by the staging checks are kept with the run for review.
+        store.write(snapshot.quarantine, f"{name}_quarantine", run_id, attempt)
+        if snapshot.rejected is not None:
+            store.write(snapshot.rejected, f"{name}_rejected", run_id, attempt)
     for name, result in results.items():
         store.write(result.state, f"{name}_list", run_id, attempt, partition_by=["group_id"])
         if after_write:
