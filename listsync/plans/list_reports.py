@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listsync import config
 from listsync.functions.text import trim_key
-from listsync.session import fresh_dir
+from listsync.session import stable_dir
 from listsync.sources.exports import VersionedFolder
 from listsync.sources.tables import Tables
 
@@ -64,6 +64,8 @@ def list_max_id_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return list_max_id(Tables(spark, tables_dir).list_entries)
 
 
-def list_export_active_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export active main group-1 entries to a new export folder and read the export back."""
-    return export_active(Tables(spark, tables_dir).list_entries, fresh_dir(spark, "list_export"))
+def list_export_active_job(spark: SparkSession, tables_dir: str, list_name: str = "main",
+                           group: int = config.MAIN_GROUP) -> DataFrame:
+    """Export the active entries of one list group, replacing that group's previous export whole."""
+    folder = stable_dir(spark, "list_export", tables_dir, list_name, str(group))
+    return export_active(Tables(spark, tables_dir).list_entries, folder, list_name, group)

@@ -60,6 +60,13 @@ def literal_rows(spark: SparkSession, schema, rows: list[tuple]) -> DataFrame:
     return out
 
 
+def stable_dir(spark: SparkSession, purpose: str, *identity: str) -> str:
+    """A folder under the shared folder that is the same for the same ``identity`` (re-runs reuse it)."""
+    import hashlib
+    digest = hashlib.sha1("\x1f".join(identity).encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/listsync/{purpose}/{digest}"
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one job's output."""
     return f"{shared_dir(spark)}/listsync/{purpose}/{uuid.uuid4().hex}"

@@ -28,3 +28,29 @@ def split_valid(df: DataFrame, reason) -> tuple[DataFrame, DataFrame]:
     """``(valid, quarantined)`` by a reason column that is NULL for valid rows."""
     tagged = df.withColumn("reason", reason)
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
+
+
+def conform_schema(df: DataFrame, schema, not_null=(), widths: dict | None = None) -> tuple[DataFrame, DataFrame]:
+    """Load rows into a declared shape; returns ``(valid, rejected)``.
+
+    Columns are cast to the declared types (a value that does not convert
+    becomes NULL rather than failing the load), declared columns missing from
+    ``df`` are filled with NULL, and extra columns are dropped.  Rows with a
+    NULL in a ``not_null`` column, or text wider than its ``widths`` entry
+    (trailing spaces not counted), are rejected with a ``reason`` naming the
+    first broken column.
+    """
+    widths = widths or {}
+    present = set(df.columns)
+    shaped = df.select(*[(F.col(f.name).try_cast(f.dataType) if f.name in present
+                          else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
+    reason = None
+    for name in not_null:
+        check = F.col(name).isNull()
+        reason = F.when(check, F.lit(f"null_{name}")) if reason is None else reason.when(check, F.lit(f"null_{name}"))
+    for name, width in widths.items():
+        check = text_length(name) > width
+        reason = F.when(check, F.lit(f"wide_{name}")) if reason is None else reason.when(check, F.lit(f"wide_{name}"))
+    if reason is None:
+        return shaped, shaped.limit(0).withColumn("reason", F.lit(None).cast("string"))
+    return split_valid(shaped, reason)

@@ -56,3 +56,19 @@ def test_staging_quarantine(spark):
     df = spark.createDataFrame(rows, "entity_id long, name string, alt_num int, updated_date string")
     out = sorted((r.entity_id, r.reason) for r in stage_feed_names(df).collect())
     assert out == [(1, "null_name"), (2, "long_name")]
+
+
+def test_conform_schema(spark):
+    from pyspark.sql import types as T
+    from listsync.sources.staging import conform_schema
+    schema = T.StructType([T.StructField("entity_id", T.LongType()), T.StructField("name", T.StringType()),
+                           T.StructField("updated_date", T.StringType()), T.StructField("address", T.StringType())])
+    rows = [("1", "ok", "20200101", "extra"), ("x", "bad id", "20200101", "e"), ("3", None, "20200101", "e"),
+            ("4", "n" * 351, "20200101", "e"), ("5", "n" * 350 + " ", "20200101", "e")]
+    df = spark.createDataFrame(rows, "entity_id string, name string, updated_date string, other string")
+    valid, rejected = conform_schema(df, schema, not_null=("entity_id", "name"), widths={"name": 350})
+    assert valid.columns == ["entity_id", "name", "updated_date", "address"]
+    assert sorted(r.entity_id for r in valid.collect()) == [1, 5]
+    assert all(r.address is None for r in valid.collect())
+    assert sorted((r.name is None, r.reason) for r in rejected.collect()) == [
+        (False, "null_entity_id"), (False, "wide_name"), (True, "null_name")]
