@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listsync.functions.text import normalised
-from listsync.plans.investigation import MESSAGE_KEYS
 from listsync.plans.screening_reports import is_not_match
 from listsync.operators.joins import or_join
 from listsync.sources.tables import Tables

@@ -10,7 +10,7 @@ from listsync import config
 from listsync.functions.text import key_as_text, text_as_key, trim_key
 from listsync.operators.aggregate import joined_reference_length
 from listsync.operators.audit import log_rows
-from listsync.operators.filters import exclude_keep_null, filter_categories, filter_live
+from listsync.operators.filters import filter_categories, filter_live
 from listsync.operators.ids import assign_consecutive_ids
 from listsync.operators.merge import (MergeConflictError, MergeSpec, change_frame, diff_snapshot,
                                       require_snapshot, scope, src)
@@ -50,7 +50,12 @@ def owned_controlled_entities(feed_entities: DataFrame, feed_categories: DataFra
 
 
 def non_osn_names(feed_names: DataFrame, feed_alt_names: DataFrame) -> DataFrame:
-    """Name rows whose alias is not an original-script name (no alias row keeps the name)."""
+    """Name rows whose alias is not an original-script name (no alias row keeps the name).
+
+    Written as an anti join with the OSN alias keys: the same rows as joining
+    the alias metadata and dropping 'OSN' while keeping NULL subtypes, without
+    any chance of repeated alias rows multiplying names.
+    """
     osn = feed_alt_names.where(F.col("name_sub_type") == config.ORIGINAL_SCRIPT_SUBTYPE).select("entity_id", "alt_num")
     return feed_names.join(osn, ["entity_id", "alt_num"], "left_anti")
 
