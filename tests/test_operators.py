@@ -50,3 +50,17 @@ def test_components_match_brute_force(spark):
     nodes = df.select("node").distinct()
     comps = {r.node: r.component for r in connected_components(nodes, star_edges(df, "node", "grp")).collect()}
     assert comps == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 5, 7: 5, 8: 8}
+
+
+def test_consecutive_ids_split_a_hot_key(spark):
+    # One entity holds a third of the rows, each under its own name.
+    hot = spark.range(0, 3000).select(F.lit(7).cast("long").alias("entity_id"),
+                                      F.format_string("n%05d", F.col("id")).alias("name"))
+    rest = spark.range(0, 6000).select((F.col("id") + 100).alias("entity_id"), F.lit("x").alias("name"))
+    rows = hot.unionByName(rest)
+    sizes = [r[1] for r in rows.repartitionByRange(12, "entity_id", "name")
+             .groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 3000 / 2
+    numbered = assign_consecutive_ids(rows, ["entity_id", "name"], 0, "n", partitions=12)
+    got = [r.n for r in numbered.orderBy("entity_id", "name").collect()]
+    assert got == list(range(1, 9001))
