@@ -21,7 +21,7 @@ from listsync.operators.filters import primary_strength_names
 from listsync.operators.merge import (MergeSpec, change_frame, diff_snapshot, number_inserts, require_snapshot,
                                       scope, src)
 from listsync.plans.feed_details import entity_details
-from listsync.plans.snapshot import RunClock, Snapshot, name_groups
+from listsync.plans.snapshot import RunClock, Snapshot, dateless_rows, tag_name_rows
 from listsync.session import materialize
 from listsync.sources.settings import run_settings, setting
 from listsync.sources.tables import Tables
@@ -49,21 +49,27 @@ SNAPSHOT_COLUMNS = ("entity_id", "name", "updated_date", "address", "city", "cou
                     "ident_number", "dob", "gender")
 
 
-def main_snapshot(tables: Tables) -> Snapshot:
+def main_snapshot(tables: Tables, staged: bool = False) -> Snapshot:
     """Main candidates with details.  No mask setting selects nothing.
 
     Candidates whose first live address is wider than the 400-character
     staging column are rejected (see :func:`wide_addresses`), not synced.
+    With ``staged=True`` the enriched groups are written once to the shared
+    folder, and the rows, the rejected rows and the dateless quarantine are
+    all read from that table instead of recomputing the enrichment.
     """
     settings = run_settings(tables.sys_params)
     names = primary_strength_names(tables.feed_names, setting(settings, "alt_mask"))
-    groups, quarantine = name_groups(names)
-    entities = groups.select("entity_id").distinct()
+    groups, bad_rows = tag_name_rows(names)
+    entities = groups.where(F.col("updated_date").isNotNull()).select("entity_id").distinct()
     details = entity_details(entities, tables, setting(settings, "other_ident_code"))
-    candidates = groups.join(details, "entity_id", "left").select(*SNAPSHOT_COLUMNS)
+    enriched = groups.join(details, "entity_id", "left").select(*SNAPSHOT_COLUMNS)
+    if staged:
+        enriched = materialize(enriched, "main_candidates")
+    dated = enriched.where(F.col("updated_date").isNotNull())
     too_wide = F.coalesce(text_length("address") > config.ADDRESS_WIDTH, F.lit(False))
-    return Snapshot(rows=candidates.where(~too_wide), quarantine=quarantine,
-                    rejected=candidates.where(too_wide))
+    return Snapshot(rows=dated.where(~too_wide), quarantine=bad_rows.unionByName(dateless_rows(enriched)),
+                    rejected=dated.where(too_wide))
 
 
 def wide_addresses(snapshot: Snapshot) -> DataFrame:

@@ -26,6 +26,21 @@ class Snapshot:
     rejected: DataFrame | None = None
 
 
+def tag_name_rows(name_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(groups, bad_rows)``: selected name rows grouped by (entity, trimmed name)
+    with their latest date (NULL when no row has one), and the rows set aside
+    before grouping (NULL names and names wider than the staging column)."""
+    tagged = name_rows.select("entity_id", "name", "alt_num", "updated_date", name_violation().alias("reason"))
+    return latest_per_key(tagged.where(F.col("reason").isNull())), tagged.where(F.col("reason").isNotNull())
+
+
+def dateless_rows(groups: DataFrame) -> DataFrame:
+    """Quarantine rows for name groups without any date."""
+    return (groups.where(F.col("updated_date").isNull())
+                  .select("entity_id", "name", F.lit(None).cast("int").alias("alt_num"), "updated_date",
+                          F.lit("no_date").alias("reason")))
+
+
 def name_groups(name_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Group selected name rows by (entity, trimmed name) with their latest date.
 
@@ -33,13 +48,8 @@ def name_groups(name_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     staging column are quarantined before grouping; groups whose rows carry no
     date at all are quarantined after it.
     """
-    tagged = name_rows.select("entity_id", "name", "alt_num", "updated_date", name_violation().alias("reason"))
-    bad_rows = tagged.where(F.col("reason").isNotNull())
-    groups = latest_per_key(tagged.where(F.col("reason").isNull()))
-    dateless = (groups.where(F.col("updated_date").isNull())
-                      .select("entity_id", "name", F.lit(None).cast("int").alias("alt_num"), "updated_date",
-                              F.lit("no_date").alias("reason")))
-    return groups.where(F.col("updated_date").isNotNull()), bad_rows.unionByName(dateless)
+    groups, bad_rows = tag_name_rows(name_rows)
+    return groups.where(F.col("updated_date").isNotNull()), bad_rows.unionByName(dateless_rows(groups))
 
 
 @dataclass(frozen=True)

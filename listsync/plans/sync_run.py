@@ -50,7 +50,7 @@ def run_sync(tables: Tables, store: ListStore, clock: RunClock = RunClock(), gro
         return run_id
     results, snapshots = {}, {}
     if "main" in lists:
-        snapshots["main"] = main_snapshot(tables)
+        snapshots["main"] = main_snapshot(tables, staged=True)
         results["main"] = sync_main(snapshots["main"].rows, tables.list_entries, group, clock, allow_empty)
     if "ownership" in lists:
         snapshots["ownership"] = ownership_snapshot(tables)
