@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from listsync import config
 from listsync.functions.text import key_as_text, text_as_key, trim_key
-from listsync.operators.aggregate import joined_reference_length
+from listsync.operators.aggregate import concat_per_key, joined_reference_length
 from listsync.operators.audit import log_rows
 from listsync.operators.filters import filter_categories, filter_live
 from listsync.operators.ids import assign_consecutive_ids
@@ -72,9 +72,9 @@ def entity_reference_string(feed_refs: DataFrame, notice: str = config.REFERENCE
     lengths = joined_reference_length(feed_refs, "entity_id", "reference")
     every = feed_refs.select("entity_id").distinct()
     short = lengths.where(F.col("joined_length") < limit).select("entity_id")
-    texts = (feed_refs.where(F.col("reference").isNotNull()).join(short, "entity_id", "left_semi")
-             .groupBy("entity_id")
-             .agg(F.expr("listagg(reference, ';') WITHIN GROUP (ORDER BY reference)").alias("_text")))
+    texts = (concat_per_key(feed_refs.where(F.col("reference").isNotNull()).join(short, "entity_id", "left_semi"),
+                            "entity_id", "reference")
+             .select("entity_id", F.col("reference").alias("_text")))
     over = F.coalesce(F.col("joined_length") >= limit, F.lit(False))
     return (every.join(lengths, "entity_id", "left").join(texts, "entity_id", "left")
                  .select("entity_id", F.when(over, F.lit(notice)).otherwise(F.col("_text")).alias("reference"),
