@@ -47,3 +47,14 @@ def birth_date_fields(year: str, month: str, day: str) -> tuple[Column, Column]:
     dob = F.when(year_only, y).otherwise(F.date_format(parsed, "yyyyMMdd"))
     kind = F.when(year_only, "year_only").when(parsed.isNotNull(), "full").otherwise("invalid")
     return dob, kind
+
+
+def hour_start(column: str) -> Column:
+    """A wall-clock timestamp cut to its hour, computed without any time zone."""
+    c = F.col(column)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def week_start(column: str) -> Column:
+    """The Monday of a wall-clock timestamp's ISO week, computed without any time zone."""
+    return F.trunc(F.to_date(F.col(column)), "week")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from listsync.functions.dates import week_start
 from listsync.functions.text import normalised
 from listsync.sources.tables import Tables
 
@@ -43,7 +44,7 @@ def false_hit_rate_by_rule(results: DataFrame) -> DataFrame:
 
 def reviewer_backlog(results: DataFrame) -> DataFrame:
     """Unreviewed results (and unreviewed true hits) per rule and ISO week (Monday)."""
-    week = F.to_date(F.date_trunc("week", "screened_at")).alias("week")
+    week = week_start("screened_at").alias("week")
     return (results.where(F.col("manual_action").isNull()).groupBy("rule_id", week)
                    .agg(F.count(F.lit(1)).alias("open_results"), _count_if(is_true_hit()).alias("open_true_hits")))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from listsync import config
+from listsync.functions.dates import hour_start
 from listsync.functions.text import contains_any
 from listsync.plans.screening_reports import is_not_match, is_true_hit
 from listsync.session import fresh_dir
@@ -68,7 +69,7 @@ def hits_per_rule_hour(results: DataFrame, output: str, checkpoint: str) -> Stre
     The state is one row per (rule, hour), so it stays small without a
     watermark.  Each epoch replaces the export with the complete counts.
     """
-    counts = (results.groupBy("rule_id", F.date_trunc("hour", "screened_at").alias("hour"))
+    counts = (results.groupBy("rule_id", hour_start("screened_at").alias("hour"))
                      .agg(F.count(F.lit(1)).alias("results"),
                           F.count(F.when(is_true_hit(), F.lit(1))).alias("true_hits")))
     folder = VersionedFolder(results.sparkSession, output)

@@ -72,3 +72,17 @@ def test_conform_schema(spark):
     assert all(r.address is None for r in valid.collect())
     assert sorted((r.name is None, r.reason) for r in rejected.collect()) == [
         (False, "null_entity_id"), (False, "wide_name"), (True, "null_name")]
+
+
+def test_hour_and_week_ignore_the_session_zone(spark):
+    from listsync.functions.dates import hour_start, week_start
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 8 March 2026 does not exist in New York; the wall clock must be kept as is.
+        df = spark.sql("SELECT timestamp_ntz'2026-03-08 02:30:00' AS t UNION ALL SELECT timestamp_ntz'2026-01-04 23:30:00'")
+        out = [(str(r.h), str(r.w)) for r in df.select(hour_start("t").alias("h"), week_start("t").alias("w")).collect()]
+        assert out == [("2026-03-08 02:00:00", "2026-03-02"), ("2026-01-04 23:00:00", "2025-12-29")]
+        assert dict(df.select(hour_start("t").alias("h")).dtypes)["h"] == "timestamp_ntz"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -56,6 +56,7 @@ def test_dedup_and_hourly_counts_resume(spark):
     run_available(hits_per_rule_hour(stream_table(spark, rfolder, "screen_results"), out, rckpt))
     hourly = {(r.rule_id, r.hour): (r.results, r.true_hits) for r in VersionedFolder(spark, out).read().collect()}
     exact = {(r.rule_id, r.hour): (r.n, r.t) for r in t.screen_results.groupBy(
-        "rule_id", F.date_trunc("hour", "screened_at").alias("hour")).agg(
+        "rule_id", F.make_timestamp_ntz(F.year("screened_at"), F.month("screened_at"), F.dayofmonth("screened_at"),
+                                         F.hour("screened_at"), F.lit(0), F.lit(0)).alias("hour")).agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.lower("hit_result") == "true", 1)).alias("t")).collect()}
     assert hourly == exact
