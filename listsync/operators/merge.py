@@ -130,7 +130,7 @@ def number_inserts(diff: DataFrame, base: Column, id_col: str = "s_ent_num",
                    order: tuple[str, ...] = ("entity_id", "name")) -> DataFrame:
     """Give inserted rows consecutive ids after ``base`` in snapshot-key order.
 
-    ``diff`` should be materialised (checkpointed) first, as it is read twice.
+    ``diff`` should be written first (see ``listsync.session.materialize``), as it is read twice.
     """
     is_insert = F.col("action") == "insert"
     inserts = assign_consecutive_ids(diff.where(is_insert), [SOURCE_PREFIX + c for c in order], base, id_col)
