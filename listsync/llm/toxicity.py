@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listsync.llm.corpus import read_corpus
+from listsync.session import materialize
 
 HASHES = 1 << 26      # range of the term hashes
 STEM = 4              # letters of a longer word that make its second term
@@ -65,21 +66,25 @@ def find_terms(texts: list[np.ndarray], terms: np.ndarray) -> tuple[np.ndarray,
     return rows[found], at[found]
 
 
-def telling_terms(texts: list[np.ndarray], toxic: np.ndarray, most: int) -> np.ndarray:
-    """Terms of at least three texts whose presence depends most on the label (chi-squared)."""
-    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    terms, at, n = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
-    seen = np.bincount(at, toxic[rows], len(terms))
-    share = toxic.mean()
-    rest = np.maximum(1, len(texts) - n)
-    gap = (seen - n * share) ** 2 / (n * share * (1 - share)) * (1 + n / rest)
-    gap[n < 3] = 0
-    return np.sort(terms[np.argsort(-gap, kind="stable")[:most]]).astype(np.int64)
-
+def telling_terms(rows: DataFrame, most: int = TERMS) -> list[int]:
+    """Terms of at least three texts whose presence depends most on the label (chi-squared).
 
-def fit_machine(texts: list[np.ndarray], toxic: np.ndarray, terms: int = TERMS, factors: int = FACTORS, epochs: int = 30,
+    ``rows`` has the array ``terms`` and the 0/1 label ``toxic``.
+    """
+    n, toxic = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).collect()[0]
+    if not 0 < toxic < n:
+        return []
+    share = toxic / n
+    gap = F.pow(F.col("seen") - F.col("n") * share, 2) / F.col("n") * (1 + F.col("n") / F.greatest(F.lit(1), n - F.col("n")))
+    found = (rows.select("toxic", F.explode("terms").alias("term")).groupBy("term")
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("seen")).where("n >= 3")
+                 .orderBy(gap.desc(), "term").limit(most))
+    return [r.term for r in found.collect()]
+
+
+def fit_machine(texts: list[np.ndarray], toxic: np.ndarray, terms: list[int], factors: int = FACTORS, epochs: int = 30,
                 rate: float = 0.02, decay: float = 1e-5, seed: int = 5) -> FactorizationMachine:
-    """Fit to sets of hashed terms and their 0/1 labels by Adam on small batches.
+    """Fit to sets of hashed terms and their 0/1 labels by Adam on small batches; other ``terms`` are left out.
 
     Without rows of both labels every text gets the share of toxic rows (0 without rows).
     """
@@ -87,7 +92,7 @@ def fit_machine(texts: list[np.ndarray], toxic: np.ndarray, terms: int = TERMS,
     if not len(toxic) or toxic.min() == toxic.max():
         certain = 30.0 if len(toxic) and toxic[0] else -30.0
         return FactorizationMachine(np.zeros(0, np.int64), certain, np.zeros(0), np.zeros((0, factors)))
-    kept = telling_terms(texts, toxic, terms)
+    kept = np.array(sorted(terms), np.int64)
     rows, columns = find_terms(texts, kept)
     starts = np.searchsorted(rows, np.arange(len(texts) + 1))
     rng = np.random.default_rng(seed)
@@ -121,16 +126,20 @@ def fit_machine(texts: list[np.ndarray], toxic: np.ndarray, terms: int = TERMS,
 def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> FactorizationMachine:
     """Fit a machine to the texts of ``docs`` with a 0/1 ``toxic`` in ``labels``.
 
-    At most ``rows`` labelled rows, chosen by a hash of their ids, are fetched;
-    that bounds the memory of the fit whatever the size of the corpus.  Null
-    ids and labels are left out; an id with several labels counts as toxic if
-    one of them says so.
+    At most ``rows`` labelled rows, chosen by a hash of their ids, are fetched,
+    each with its most telling terms only; that bounds the memory of the fit.
+    Null ids and labels are left out; an id with several labels counts as toxic
+    if one of them says so.
     """
     chosen = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
                     .agg(F.max("toxic").alias("_toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    train = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                 .select(hashed_terms(F.col("text")).alias("terms"), "_toxic").limit(rows)).toPandas()
-    return fit_machine([np.asarray(t, np.int64) for t in train.terms], train._toxic.to_numpy(float))
+    labelled = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").limit(rows)
+                               .select(hashed_terms(F.col("text")).alias("terms"), F.col("_toxic").alias("toxic")),
+                           "labelled_terms")
+    terms = telling_terms(labelled)
+    known = F.array(*[F.lit(t) for t in terms]).cast("array<int>")
+    train = labelled.select(F.array_intersect("terms", known).alias("terms"), "toxic").toPandas()
+    return fit_machine([np.asarray(t, np.int64) for t in train.terms], train.toxic.to_numpy(float), terms)
 
 
 def toxicity_score(text: Column, machine: FactorizationMachine) -> Column:
