@@ -63,4 +63,4 @@ def joined_reference_length(df: DataFrame, key: str, column: str, sep: str = ";"
     # Trailing spaces of the whole text are those of its last value, unless
     # that value is all spaces; then the separator stops the trim.
     last_pad = F.length("_last") - F.length(F.rtrim("_last"))
-    return per_key.select(key, (F.col("_raw") - last_pad).cast("int").alias("joined_length"), "refs")
+    return per_key.select(key, (F.col("_raw") - last_pad).alias("joined_length"), "refs")

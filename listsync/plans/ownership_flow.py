@@ -84,7 +84,8 @@ def entity_reference_string(feed_refs: DataFrame, notice: str = config.REFERENCE
 def reference_overflow_entities(feed_refs: DataFrame, limit: int = config.REFERENCE_LIMIT) -> DataFrame:
     """Entities whose joined references reach ``limit`` characters (trailing spaces not counted)."""
     return (joined_reference_length(feed_refs, "entity_id", "reference")
-            .where(F.col("joined_length") >= limit))
+            .where(F.col("joined_length") >= limit)
+            .withColumn("joined_length", F.least("joined_length", F.lit(2**31 - 1)).cast("int")))
 
 
 def ownership_snapshot(tables: Tables, notice: str = config.REFERENCE_NOTICE) -> Snapshot:

@@ -32,10 +32,10 @@ def replay_main_series(tables: Tables, name_series: DataFrame, store: ListStore,
     current = tables.list_entries
     for day in dates:
         clock = RunClock(f"{day} 00:00:00", zone)
-        names = name_series.where(F.col("snapshot_date") == day).drop("snapshot_date")
-        result = sync_main(main_snapshot(tables.with_table("feed_names", names)).rows, current, group, clock,
-                           allow_empty)
         if store.published_attempt(clock.run_id) is None:
+            names = name_series.where(F.col("snapshot_date") == day).drop("snapshot_date")
+            result = sync_main(main_snapshot(tables.with_table("feed_names", names)).rows, current, group, clock,
+                               allow_empty)
             attempt = store.new_attempt()
             store.write(result.state, "main_list", clock.run_id, attempt, partition_by=["group_id"])
             store.write(result.log, "main_log", clock.run_id, attempt)

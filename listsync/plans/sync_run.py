@@ -33,19 +33,36 @@ def _schema_of(columns) -> T.StructType:
     return T.StructType([T.StructField(c, kinds[c]) for c in columns])
 
 
+def run_identity(clock: RunClock, lists=LISTS, group: int = config.MAIN_GROUP) -> str:
+    """Run id: the clock with what is synced, so other lists or groups at the same time are runs of their own."""
+    synced = [f"{name}{group}" if name == "main" else name for name in lists]
+    return "-".join([clock.run_id, *synced])
+
+
+def continue_published(tables: Tables, store: ListStore) -> Tables:
+    """``tables`` with each list as its newest published run left it; lists never published stay as they are."""
+    entries = tables.list_entries
+    for name in LISTS:
+        if run_id := store.newest_run(f"{name}_list"):
+            newest = published_list(store, name, run_id).withColumn("list_name", F.lit(name))
+            entries = entries.where(F.col("list_name") != name).unionByName(newest, allowMissingColumns=True)
+    return tables.with_table("list_entries", entries)
+
+
 def run_sync(tables: Tables, store: ListStore, clock: RunClock = RunClock(), group: int = config.MAIN_GROUP,
              lists=LISTS, allow_empty: bool = False, on_conflict: str = "fail",
              after_write: Callable[[str], None] | None = None) -> str:
     """Run one sync and publish it; returns the run id.
 
-    A run id that is already published is not run again, so repeating a
-    finished run changes nothing.  Quarantined and rejected snapshot rows are
+    A run id (see ``run_identity``) that is already published is not run again,
+    so repeating a finished run changes nothing.  ``continue_published`` gives
+    the tables to start from the lists of earlier runs.  Quarantined and rejected snapshot rows are
     written with the run.  ``on_conflict`` is passed to the
     ownership sync; with ``"reduce"`` the conflicts found are written as the
     run's ``ownership_conflicts`` table.  ``after_write`` is called with each
     table name once that table is written (for progress reporting).
     """
-    run_id = clock.run_id
+    run_id = run_identity(clock, lists, group)
     if store.published_attempt(run_id) is not None:
         return run_id
     results, snapshots = {}, {}
@@ -60,6 +77,8 @@ def run_sync(tables: Tables, store: ListStore, clock: RunClock = RunClock(), gro
     for name, snapshot in snapshots.items():
         # Rows set aside by the staging checks are kept with the run for review.
         store.write(snapshot.quarantine, f"{name}_quarantine", run_id, attempt)
+        if after_write:
+            after_write(f"{name}_quarantine")
         if snapshot.rejected is not None:
             store.write(snapshot.rejected, f"{name}_rejected", run_id, attempt)
     for name, result in results.items():
@@ -83,9 +102,9 @@ def restart_sync(tables: Tables, store: ListStore, clock: RunClock = RunClock(),
     """
     unfinished = set()
     for name in lists:
-        for table in (f"{name}_list", f"{name}_log"):
+        for table in (f"{name}_quarantine", f"{name}_rejected", f"{name}_list", f"{name}_log"):
             unfinished.update(store.unfinished_runs(table))
-    if clock.run_id not in unfinished:
+    if run_identity(clock, lists, group) not in unfinished:
         return None
     return run_sync(tables, store, clock, group, lists, allow_empty, on_conflict)
 

@@ -99,6 +99,12 @@ class ListStore:
         done = {r[0] for r in self.published().select("run_id").collect()}
         return sorted(r for r in runs if r not in done)
 
+    def newest_run(self, table: str) -> str | None:
+        """The run published last among those that wrote ``table``."""
+        runs = [d.split("=", 1)[1] for d in _list_dirs(self.spark, f"{self.root}/{table}") if d.startswith("run_id=")]
+        done = {r.run_id: r.published_at for r in self.published().collect()}
+        return max((r for r in runs if r in done), key=lambda r: (done[r], r), default=None)
+
     def read_run(self, table: str, run_id: str, schema: T.StructType | None = None) -> DataFrame:
         """The published output of one run, or an error if the run is not published."""
         attempt = self.published_attempt(run_id)
@@ -117,5 +123,5 @@ class ListStore:
             reader = reader.schema(T.StructType(list(schema.fields) + [
                 T.StructField("run_id", T.StringType()), T.StructField("attempt", T.StringType())]))
         rows = reader.parquet(f"{self.root}/{table}")
-        return rows.join(F.broadcast(self.published().select("run_id", "attempt")), ["run_id", "attempt"],
+        return rows.join(self.published().select("run_id", "attempt"), ["run_id", "attempt"],
                          "left_semi")

@@ -16,24 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from listsync import config
 from listsync.functions.dates import hour_start
 from listsync.functions.text import contains_any
+from listsync.plans.investigation import message_pairs
 from listsync.plans.screening_reports import is_not_match, is_true_hit
 from listsync.session import fresh_dir
 from listsync.sources.exports import VersionedFolder
 from listsync.sources.message_store import MessageStore
 from listsync.streaming.sources import stream_table
 
-# Both streams can be this late relative to their event time; rows later than
-# that may be dropped by the time-bounded join below.
-MESSAGE_LATENESS = "11 days"
-RESULT_LATENESS = "11 days"
-
-
-def event_time(column: str):
-    """A wall-clock (zone-less) timestamp as an instant, read as UTC, for watermarks."""
-    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{column}`)")
-    return F.timestamp_micros(micros)
-
-
 def run_available(query: StreamingQuery) -> None:
     """Wait for a query started with ``availableNow`` to finish, surfacing its error."""
     query.awaitTermination()
@@ -49,7 +38,7 @@ def marker_messages(messages: DataFrame, store_root: str, checkpoint: str,
     batch's epoch id, so a replayed epoch changes nothing.
     """
     flagged = messages.where(contains_any("raw_message", needles))
-    store = MessageStore(messages.sparkSession, store_root)
+    store = MessageStore(messages.sparkSession, store_root, later_wins=False)
     return (flagged.writeStream.option("checkpointLocation", checkpoint)
                    .foreachBatch(lambda batch, epoch: store.load(batch, f"epoch-{epoch}"))
                    .trigger(availableNow=True).start())
@@ -57,7 +46,7 @@ def marker_messages(messages: DataFrame, store_root: str, checkpoint: str,
 
 def dedup_messages(messages: DataFrame, store_root: str, checkpoint: str) -> StreamingQuery:
     """De-duplicate the message stream by id into a message store (any lateness)."""
-    store = MessageStore(messages.sparkSession, store_root)
+    store = MessageStore(messages.sparkSession, store_root, later_wins=False)
     return (messages.writeStream.option("checkpointLocation", checkpoint)
                     .foreachBatch(lambda batch, epoch: store.load(batch, f"epoch-{epoch}"))
                     .trigger(availableNow=True).start())
@@ -78,28 +67,24 @@ def hits_per_rule_hour(results: DataFrame, output: str, checkpoint: str) -> Stre
                   .trigger(availableNow=True).start())
 
 
-def message_screening_join(messages: DataFrame, results: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Pair each result with its message when screened within a day of creation.
+def message_screening_join(messages: DataFrame, results: DataFrame, root: str) -> DataFrame:
+    """Pairs of each result with its message when screened within a day of creation.
 
-    Messages are de-duplicated by id; the OR of the two keys is two
-    stream-stream equi-joins (the second skipping pairs the first already
-    has), each bounded in time so the watermarks let Spark drop old state.
+    Both streams land in stores under ``root`` and every call adds what has
+    arrived since, so a pair is found however late either side comes, and of
+    an id's differing rows the same one counts as in the message store.
+    Results arrive once; messages are kept one per id.
     """
-    m = (messages.withColumn("m_time", event_time("created_date"))
-                 .withWatermark("m_time", MESSAGE_LATENESS)
-                 .dropDuplicatesWithinWatermark(["id"])
-                 .select("id", "client_reference_no", "created_date", "m_time"))
-    r = (results.withColumn("r_time", event_time("screened_at"))
-                .withWatermark("r_time", RESULT_LATENESS)
-                .select("log_id", "transaction_ref", "original_message_id", "screened_at", "r_time"))
-    window = ((F.col("r_time") >= F.col("m_time"))
-              & (F.col("r_time") <= F.col("m_time") + F.expr("INTERVAL 24 HOURS")))
-    by_ref = m.join(r, (F.col("client_reference_no") == F.col("transaction_ref")) & window, "inner")
-    same_ref = F.coalesce(F.col("client_reference_no") == F.col("transaction_ref"), F.lit(False))
-    by_id = m.join(r, (F.col("id") == F.col("original_message_id")) & window & ~same_ref, "inner")
-    pairs = by_ref.unionByName(by_id).select("id", "log_id", "created_date", "screened_at")
-    return (pairs.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
-                 .outputMode("append").trigger(availableNow=True).start())
+    landed = (results.select("log_id", "transaction_ref", "original_message_id", "screened_at").writeStream
+                     .format("parquet").option("path", f"{root}/results")
+                     .option("checkpointLocation", f"{root}/_results").outputMode("append").trigger(availableNow=True).start())
+    run_available(dedup_messages(messages, f"{root}/messages", f"{root}/_messages"))
+    run_available(landed)
+    spark = messages.sparkSession
+    m = MessageStore(spark, f"{root}/messages", later_wins=False).read().select("id", "client_reference_no", "created_date")
+    pairs = message_pairs(m, spark.read.parquet(f"{root}/results"), "inner")
+    return (pairs.where(F.col("screened_at").between(F.col("created_date"), F.expr("created_date + INTERVAL 24 HOURS")))
+                 .select("id", "log_id", "created_date", "screened_at"))
 
 
 def false_hit_alerts(results: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
@@ -114,13 +99,13 @@ def false_hit_alerts(results: DataFrame, output: str, checkpoint: str) -> Stream
 def stream_marker_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream_marker_messages")
     run_available(marker_messages(stream_table(spark, tables_dir, "pay_messages"), f"{root}/store", f"{root}/_checkpoint"))
-    return MessageStore(spark, f"{root}/store").read().select("id", "client_reference_no", "created_date", "channel")
+    return MessageStore(spark, f"{root}/store", later_wins=False).read().select("id", "client_reference_no", "created_date", "channel")
 
 
 def stream_message_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream_message_dedup")
     run_available(dedup_messages(stream_table(spark, tables_dir, "pay_messages"), f"{root}/store", f"{root}/_checkpoint"))
-    return MessageStore(spark, f"{root}/store").read()
+    return MessageStore(spark, f"{root}/store", later_wins=False).read()
 
 
 def stream_hits_per_rule_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,10 +117,8 @@ def stream_hits_per_rule_hour_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def stream_message_screening_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream_message_screening_join")
-    run_available(message_screening_join(stream_table(spark, tables_dir, "pay_messages"),
-                                         stream_table(spark, tables_dir, "screen_results"),
-                                         f"{root}/out", f"{root}/_checkpoint"))
-    return spark.read.parquet(f"{root}/out")
+    return message_screening_join(stream_table(spark, tables_dir, "pay_messages"),
+                                  stream_table(spark, tables_dir, "screen_results"), root)
 
 
 def stream_false_hit_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

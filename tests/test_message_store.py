@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+import pytest
+
 from listsync.session import fresh_dir
 from listsync.sources.message_store import MessageStore
 
@@ -30,3 +32,20 @@ def test_upsert_by_id(spark):
     assert _rows(store) == expected
     store.load(spark.createDataFrame([(3, "c2", "X", t1, "<m>3b</m>")], SCHEMA), "b3")
     assert _rows(store)[2] == (3, "c2", "<m>3b</m>")
+
+
+def test_a_load_that_stopped_before_it_was_recorded_can_be_retried(spark, monkeypatch):
+    t = datetime(2026, 1, 1)
+    store = MessageStore(spark, fresh_dir(spark, "test_message_store"))
+    batch = spark.createDataFrame([(1, "a", "X", t, "<m>1</m>"), (None, "z", "X", t, "<m>?</m>")], SCHEMA)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(store, "_record", stop)
+        with pytest.raises(InterruptedError):
+            store.load(batch, "b1")
+    assert _rows(store) == []
+    store.load(batch, "b1")
+    assert _rows(store) == [(1, "a", "<m>1</m>")] and store.rejected().count() == 1
