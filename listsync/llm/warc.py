@@ -286,5 +286,6 @@ def archive_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages under the shared folder, then read the archives back."""
     register_warc(spark)
     folder = fresh_dir(spark, "warc")
-    archive_records(read_corpus(spark, tables_dir, "pages")).write.format("warc").mode("append").save(folder)
+    records = archive_records(read_corpus(spark, tables_dir, "pages"))
+    records.write.format("warc").option("compression", "gzip").mode("append").save(folder)
     return read_archived_pages(spark, folder)
