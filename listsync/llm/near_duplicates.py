@@ -13,6 +13,12 @@ lies clearly below the threshold are left, all others are checked on their full
 sets.  To find groups without comparing all their members, each bucket's
 members are first compared with one of them; what this links is one component,
 and only pairs across components are compared after that.
+
+A large group of loose copies leaves many components in the same buckets, so
+shingles that few documents have decide there.  Two documents that share such a
+shingle are found through it.  Two that share none have at most their common
+shingles in common, which bounds the size of a partner; documents with many
+rare shingles then have hardly any.  Both rules are exact.
 """
 
 from __future__ import annotations
@@ -21,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listsync.llm.components import linked_components
@@ -33,6 +39,8 @@ SIMILARITY = 0.75
 BANDS, ROWS = 42, 6  # a pair of similarity 0.75 shares no band in 3 of 10,000 cases, one of 0.8 in 2 of a million
 REGISTERS = BANDS * ROWS
 BASE, RATE, TOP = 1.1, 20.0, 255  # registers are floor(1 - log_BASE(hash)), hashes exponential with RATE, within 0..TOP
+COMMON = 50  # shingles of more documents than this are common; the value affects speed only
+SIZE_STEP = 1.1  # ratio between classes of set sizes
 MARGIN = 0.15  # five standard errors of the similarity estimated from the registers
 
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -164,11 +172,14 @@ def _likely(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFram
     return sized.where(may_link("ra", "rb", "na", "nb")).select("a", "b")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Pairs whose full shingle sets reach the similarity; only the texts of their documents are read again."""
-    pairs = materialize(pairs, "near_duplicate_candidates")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(document_sets(docs.join(ids, "doc_id", "left_semi")).dropDuplicates(["id"]), "shingles")
+def _sets_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """The written shingle sets of the documents in ``ids``; only their texts are read again."""
+    wanted = ids.select(F.col("id").alias("doc_id")).distinct()
+    return materialize(document_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["id"]), "shingles")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs whose full shingle sets reach the similarity."""
     side = lambda x: sets.select(F.col("id").alias(x), F.col("shingles").alias(f"s{x}"))
     both = F.size(F.array_intersect("sa", "sb"))
     percent = round(100 * similarity)
@@ -177,6 +188,52 @@ def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame
                        "near_duplicate_links")
 
 
+def _reach(apart: Column, similarity: float) -> Column:
+    """Size of the largest set that can be similar to one of ``n`` shingles, ``apart`` of which it lacks."""
+    percent = round(100 * similarity)
+    return F.floor((100 + percent) * (F.col("n") - apart) / percent) - F.col("n")
+
+
+def _pairs_across(mixed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of different components that may be similar.
+
+    ``mixed`` has the members (bucket, id, component, main) of buckets with several
+    components, ``sets`` their shingles.  A shingle has one row per document at most.
+    """
+    counted = (sets.select("id", F.explode("shingles").alias("shingle"))
+                   .withColumn("documents", F.count(F.lit(1)).over(Window.partitionBy("shingle"))))
+    rare = (counted.where(F.col("documents") <= COMMON)
+                   .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("documents", "shingle"))).alias("rare")))
+    sized = (sets.select("id", F.size("shingles").alias("n")).join(rare, "id", "left")
+                 .withColumn("rare", F.coalesce("rare", F.array().cast("array<struct<documents:bigint,shingle:bigint>>"))))
+    own = F.size(F.filter("rare", lambda x: x["documents"] == 1))
+    least = F.greatest(F.lit(1), F.floor(similarity * F.col("n")))
+    # Similar sets share one of their rarest shingles: each lacks n - least of the other's at most.
+    telling = F.filter(F.slice("rare", 1, F.col("n") - least.cast("int") + 1), lambda x: x["documents"] > 1)
+    documents = materialize(
+        sized.join(mixed.select("id", "component").distinct(), "id")
+             .select("id", "component", "n", least.alias("least"), _reach(own, similarity).alias("reach"),
+                     _reach(F.size("rare"), similarity).alias("common_reach"), telling["shingle"].alias("telling")),
+        "near_duplicate_sizes")
+
+    def met(one: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
+        side = lambda rows, x: rows.select(*on, F.col("id").alias(x), F.col("component").alias(f"c{x}"),
+                                           F.col("n").alias(f"n{x}"), F.col("reach").alias(f"r{x}"))
+        return (side(one, "a").join(side(other, "b"), on).where("ca != cb and nb <= ra and na <= rb")
+                              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+
+    by_shingle = documents.select("id", "component", "n", "reach", F.explode("telling").alias("shingle"))
+
+    # Without a rare shingle in common: by bucket and by the sizes a partner can have.
+    size_class = lambda n: F.floor(F.log(n) / F.log(F.lit(SIZE_STEP)))
+    placed = mixed.join(documents.select("id", "n", "least", F.col("common_reach").alias("reach")), "id").where(
+        "reach >= least")
+    sizes = F.sequence(size_class(F.col("least")), size_class(F.col("reach")))
+    return (met(by_shingle, by_shingle, ["shingle"])
+            .unionByName(met(placed.where("component != main").withColumn("size", F.explode(sizes)),
+                             placed.withColumn("size", size_class(F.col("n"))), ["bucket", "size"])).distinct())
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs``.
 
@@ -199,19 +256,24 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     shared = materialize(banded.join(first, "bucket"), "sketch_buckets")
 
     stars = shared.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = _verified(_likely(stars, classes, similarity), docs, similarity)
+    stars = materialize(_likely(stars, classes, similarity), "near_duplicate_candidates")
+    links = _verified(stars, _sets_of(stars.select(F.explode(F.array("a", "b")).alias("id")), docs), similarity)
     found = linked_components(links)
 
-    # A pair across components has a member outside the component of its bucket's first document.
+    # A pair across components has a member outside the component of its bucket's first document, which is done with.
     placed = (shared.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
                     .join(found.select(F.col("id").alias("first"), F.col("component").alias("main")), "first", "left")
                     .withColumn("main", F.coalesce("main", "first")))
-    members = placed.select("bucket", F.col("id").alias("a"), F.col("component").alias("ca"))
-    others = placed.where("component != main").select("bucket", F.col("id").alias("b"), F.col("component").alias("cb"),
-                                                      "first")
-    across = (others.join(members, "bucket").where("ca != cb and a != first")
-                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = _verified(_likely(across, classes, similarity), docs, similarity)
+    placed = placed.where("id != first")
+    several = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                     .where("low < high"))
+    mixed = materialize(placed.join(several, "bucket", "left_semi")
+                              .select("bucket", "id", "component", "main"), "mixed_buckets")
+    sets = _sets_of(mixed, docs)
+    across = materialize(_likely(_pairs_across(mixed, sets, similarity), classes, similarity),
+                         "near_duplicate_candidates")
+    ids = across.select(F.explode(F.array("a", "b")).alias("id"))
+    more = _verified(across, sets.join(ids, "id", "left_semi"), similarity)
     components = linked_components(materialize(links.unionByName(more), "near_duplicate_links"))
 
     labels = classes.join(components, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
