@@ -121,6 +121,24 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_loose_copies_of_one_text_equal_brute_force(spark):
+    """Many copies with few to many changed words share buckets without being linked."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(240):
+        copy = list(base[:rng.choice([120, 120, 100])])
+        for _ in range(i % 9):
+            copy[rng.randrange(len(copy))] = rng.choice(["x", "y", f"z{i}"])
+        texts.append(" ".join(copy))
+    sets = [set(zip(*[t.split()[i:] for i in range(5)])) for t in texts]
+    links = [(i, j) for j in range(len(sets)) for i in range(j) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
+    expected = least_reachable(range(len(texts)), links)
+    assert 10 < len(set(expected.values())) < 200
+    rows = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == expected
+
+
 def test_sketches_merge():
     a, b = shingle_sets([" ".join(f"a{i}" for i in range(300)), " ".join(f"b{i}" for i in range(20))])
     one, two, union = sketches([a, b, np.union1d(a, b)])
