@@ -55,6 +55,10 @@ class MergeConflictError(RuntimeError):
     """Some list rows would be updated by more than one snapshot row."""
 
 
+class MalformedFeedError(RuntimeError):
+    """The feed holds rows that do not fit the lists."""
+
+
 @dataclass(frozen=True)
 class MergeSpec:
     """How one list is reconciled.
@@ -108,6 +112,15 @@ def diff_snapshot(target: DataFrame, source: DataFrame, spec: MergeSpec | None =
                   .drop("_t_present", "_s_present", "_t_name", "_t_remark", "_s_name", "_s_remark"))
 
 
+def hold_entries(diff: DataFrame, held: DataFrame) -> DataFrame:
+    """``diff`` without the soft deletes of entries whose ``entity_id`` and ``name`` are in ``held``."""
+    keys = held.select(trim_key("name").alias("_held_name"), key_as_text("entity_id").alias("_held_remark")).distinct()
+    same = (trim_key(tgt("spec_name")) == F.col("_held_name")) & (tgt("remark") == F.col("_held_remark"))
+    kept = F.col("_held_name").isNotNull() & (F.col("action") == "soft_delete")
+    return (diff.join(keys, same, "left").withColumn("action", F.when(~F.coalesce(kept, F.lit(False)), F.col("action")))
+                .drop("_held_name", "_held_remark"))
+
+
 def change_frame(diff: DataFrame, spec: MergeSpec) -> DataFrame:
     """``(action, before, after)``: the list row before and after the run.
 

@@ -38,6 +38,11 @@ def recent_screenings(messages: DataFrame, results: DataFrame, since: str = conf
     """
     recent = filter_since(messages.select(*MESSAGE_COLUMNS), "created_date", since) \
         .where(F.col("client_reference_no").contains(needle))
+    # Each message gives at least one pair, so the newest n messages (repeated rows included) suffice.
+    newest = (recent.select(F.col("created_date").alias("_at"), F.col("id").alias("_id"))
+                    .orderBy(F.col("_at").desc(), F.col("_id").asc()).limit(n))
+    recent = recent.join(newest, (F.col("created_date") == F.col("_at")) & F.col("id").eqNullSafe(F.col("_id")),
+                         "left_semi")
     refs = results.select("transaction_ref", "original_message_id", *RESULT_COLUMNS)
     pairs = message_pairs(recent, refs)
     return (pairs.orderBy(F.col("created_date").desc(), F.col("id").asc(), F.col("log_id").asc_nulls_first())

@@ -18,7 +18,7 @@ from listsync.functions.codes import action_code
 from listsync.functions.text import key_as_text, text_as_key, text_length
 from listsync.operators.audit import log_rows
 from listsync.operators.filters import primary_strength_names
-from listsync.operators.merge import (MergeSpec, change_frame, diff_snapshot, number_inserts, require_snapshot,
+from listsync.operators.merge import (MergeSpec, change_frame, diff_snapshot, hold_entries, number_inserts, require_snapshot,
                                       scope, src)
 from listsync.plans.feed_details import entity_details
 from listsync.plans.snapshot import RunClock, Snapshot, dateless_rows, tag_name_rows
@@ -129,12 +129,13 @@ def main_list(list_entries: DataFrame) -> DataFrame:
 
 
 def sync_main(snapshot_rows: DataFrame, list_entries: DataFrame, group: int = config.MAIN_GROUP,
-              clock: RunClock = RunClock(), allow_empty: bool = False) -> SyncResult:
+              clock: RunClock = RunClock(), allow_empty: bool = False, held: DataFrame | None = None) -> SyncResult:
     """Reconcile the main snapshot with ``group`` of the main list.
 
     Rows of other groups (NULL groups too) pass through unchanged.  New rows
     are numbered after the greatest id of the whole main list (0 if empty)
-    in (entity_id, name) order.
+    in (entity_id, name) order.  Entries named in ``held`` (entity_id, name)
+    stay as they are though the snapshot lacks them.
     """
     target = main_list(list_entries)
     in_group, passing = scope(target, "group_id", group)
@@ -142,8 +143,8 @@ def sync_main(snapshot_rows: DataFrame, list_entries: DataFrame, group: int = co
     base = F.coalesce(target.select(F.max("ent_num")).scalar(), F.lit(0))
     # The diff is written once: inserts are numbered from it and every other
     # row passes through; state and log are projections over written tables.
-    diff = materialize(diff_snapshot(in_group.select(*MAIN_COLUMNS), snapshot_rows.select(*SNAPSHOT_COLUMNS), spec),
-                       "main_diff")
+    diff = diff_snapshot(in_group.select(*MAIN_COLUMNS), snapshot_rows.select(*SNAPSHOT_COLUMNS), spec)
+    diff = materialize(diff if held is None else hold_entries(diff, held), "main_diff")
     require_snapshot(diff.where(F.col("in_source")), allow_empty)
     numbered = number_inserts(diff, base)
     changes = change_frame(numbered, spec)

@@ -13,7 +13,7 @@ from listsync.operators.audit import log_rows
 from listsync.operators.filters import filter_categories, filter_live
 from listsync.operators.ids import assign_consecutive_ids
 from listsync.operators.merge import (MergeConflictError, MergeSpec, change_frame, diff_snapshot,
-                                      require_snapshot, scope, src)
+                                      hold_entries, require_snapshot, scope, src)
 from listsync.plans.main_flow import SyncResult
 from listsync.plans.snapshot import RunClock, Snapshot, name_groups
 from listsync.session import materialize
@@ -93,7 +93,7 @@ def ownership_snapshot(tables: Tables, notice: str = config.REFERENCE_NOTICE) ->
     entities = owned_controlled_entities(tables.feed_entities, tables.feed_categories).select("entity_id")
     names = non_osn_names(tables.feed_names.join(entities, "entity_id", "left_semi"), tables.feed_alt_names)
     groups, quarantine = name_groups(names)
-    refs = entity_reference_string(tables.feed_refs.join(groups.select("entity_id"), "entity_id", "left_semi"),
+    refs = entity_reference_string(tables.feed_refs.join(entities, "entity_id", "left_semi"),
                                    notice)
     rows = groups.join(refs.select("entity_id", "reference"), "entity_id", "left")
     return Snapshot(rows=rows.select("entity_id", "name", "updated_date", "reference"), quarantine=quarantine)
@@ -122,8 +122,9 @@ def allocate_ownership_ids(snapshot_rows: DataFrame, list_entries: DataFrame) ->
     New ids follow the greatest id of the whole ownership list (any group or
     state; 0 if empty) in (entity_id, name) order.
     """
-    found = (existing_ownership_ids(snapshot_rows, list_entries)
-             .groupBy("entity_id", "name").agg(F.min("ent_num").alias("ent_num")))
+    found = (active_ownership_entries(list_entries)
+             .groupBy(trim_key("spec_name").alias("name"), text_as_key("remark").alias("entity_id"))
+             .agg(F.min("ent_num").alias("ent_num")))
     with_ids = snapshot_rows.join(found, ["entity_id", "name"], "left")
     own = list_entries.where(F.col("list_name") == "ownership")
     base = F.coalesce(own.select(F.max("ent_num")).scalar(), F.lit(0))
@@ -185,7 +186,7 @@ def ownership_merge_conflicts(snapshot_rows: DataFrame, list_entries: DataFrame)
 
 
 def sync_ownership(snapshot_rows: DataFrame, list_entries: DataFrame, clock: RunClock = RunClock(),
-                   allow_empty: bool = True, on_conflict: str = "fail") -> SyncResult:
+                   allow_empty: bool = True, on_conflict: str = "fail", held: DataFrame | None = None) -> SyncResult:
     """Number the ownership snapshot and reconcile it with group 27.
 
     A snapshot row whose key finds several active entries would update each
@@ -193,7 +194,8 @@ def sync_ownership(snapshot_rows: DataFrame, list_entries: DataFrame, clock: Run
     the run stops with :class:`MergeConflictError` when that would change a
     row; with ``"reduce"`` the snapshot keeps one row per key (the least id)
     so every entry is reconciled once, and the conflicts are returned in
-    ``SyncResult.conflicts`` for review.
+    ``SyncResult.conflicts`` for review.  Entries named in ``held`` (entity_id,
+    name) stay as they are though the snapshot lacks them.
     """
     if on_conflict not in ("fail", "reduce"):
         raise ValueError("on_conflict must be 'fail' or 'reduce'")
@@ -208,6 +210,8 @@ def sync_ownership(snapshot_rows: DataFrame, list_entries: DataFrame, clock: Run
     in_group, passing = scope(target, "group_id", config.OWNERSHIP_GROUP)
     spec = ownership_spec(clock)
     diff = diff_snapshot(in_group.select(*OWNERSHIP_COLUMNS), numbered, spec)
+    # List and log are both read from the diff: write it once.
+    diff = materialize(diff if held is None else hold_entries(diff, held), "ownership_diff")
     changes = change_frame(diff, spec)
     state = changes.select("after.*").unionByName(passing.select(*OWNERSHIP_COLUMNS))
     log = log_rows(changes, [(c, c) for c in OWNERSHIP_LOG_COLUMNS]

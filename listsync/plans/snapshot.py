@@ -25,6 +25,12 @@ class Snapshot:
     quarantine: DataFrame
     rejected: DataFrame | None = None
 
+    @property
+    def set_aside(self) -> DataFrame:
+        """``entity_id`` and ``name`` of all rows that are not synced because they are malformed."""
+        keys = self.quarantine.select("entity_id", "name")
+        return keys if self.rejected is None else keys.unionByName(self.rejected.select("entity_id", "name"))
+
 
 def tag_name_rows(name_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(groups, bad_rows)``: selected name rows grouped by (entity, trimmed name)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listsync import config
+from listsync.operators.merge import MalformedFeedError
 from listsync.plans.main_flow import MAIN_COLUMNS, main_snapshot, sync_main
 from listsync.plans.ownership_flow import OWNERSHIP_COLUMNS, ownership_snapshot, sync_ownership
 from listsync.plans.snapshot import RunClock
@@ -50,7 +51,7 @@ def continue_published(tables: Tables, store: ListStore) -> Tables:
 
 
 def run_sync(tables: Tables, store: ListStore, clock: RunClock = RunClock(), group: int = config.MAIN_GROUP,
-             lists=LISTS, allow_empty: bool = False, on_conflict: str = "fail",
+             lists=LISTS, allow_empty: bool = False, on_conflict: str = "fail", on_malformed: str = "fail",
              after_write: Callable[[str], None] | None = None) -> str:
     """Run one sync and publish it; returns the run id.
 
@@ -59,20 +60,35 @@ def run_sync(tables: Tables, store: ListStore, clock: RunClock = RunClock(), gro
     the tables to start from the lists of earlier runs.  Quarantined and rejected snapshot rows are
     written with the run.  ``on_conflict`` is passed to the
     ownership sync; with ``"reduce"`` the conflicts found are written as the
-    run's ``ownership_conflicts`` table.  ``after_write`` is called with each
+    run's ``ownership_conflicts`` table.
+
+    Feed rows that do not fit the lists (no name, no date, too wide) are never
+    synced.  ``on_malformed`` says what becomes of them: "fail" stops the run
+    with :class:`MalformedFeedError`, "hold" leaves their list entries
+    unchanged, "delete" treats those entries as gone from the feed.  ``after_write`` is called with each
     table name once that table is written (for progress reporting).
     """
+    if on_malformed not in ("fail", "hold", "delete"):
+        raise ValueError("on_malformed must be 'fail', 'hold' or 'delete'")
     run_id = run_identity(clock, lists, group)
     if store.published_attempt(run_id) is not None:
         return run_id
     results, snapshots = {}, {}
     if "main" in lists:
         snapshots["main"] = main_snapshot(tables, staged=True)
-        results["main"] = sync_main(snapshots["main"].rows, tables.list_entries, group, clock, allow_empty)
     if "ownership" in lists:
         snapshots["ownership"] = ownership_snapshot(tables)
+    if on_malformed == "fail":
+        for name, snapshot in snapshots.items():
+            if not snapshot.set_aside.isEmpty():
+                raise MalformedFeedError(f"the feed holds rows that do not fit the {name} list")
+    held = {name: s.set_aside if on_malformed == "hold" else None for name, s in snapshots.items()}
+    if "main" in lists:
+        results["main"] = sync_main(snapshots["main"].rows, tables.list_entries, group, clock, allow_empty,
+                                    held["main"])
+    if "ownership" in lists:
         results["ownership"] = sync_ownership(snapshots["ownership"].rows, tables.list_entries, clock,
-                                              on_conflict=on_conflict)
+                                              on_conflict=on_conflict, held=held["ownership"])
     attempt = store.new_attempt()
     for name, snapshot in snapshots.items():
         # Rows set aside by the staging checks are kept with the run for review.
@@ -95,7 +111,8 @@ def run_sync(tables: Tables, store: ListStore, clock: RunClock = RunClock(), gro
 
 
 def restart_sync(tables: Tables, store: ListStore, clock: RunClock = RunClock(), group: int = config.MAIN_GROUP,
-                 lists=LISTS, allow_empty: bool = False, on_conflict: str = "fail") -> str | None:
+                 lists=LISTS, allow_empty: bool = False, on_conflict: str = "fail",
+                 on_malformed: str = "fail") -> str | None:
     """Finish the stopped run of ``clock`` if the store holds one; returns its run id.
 
     Returns None when that run has no unfinished output (nothing to restart).
@@ -106,7 +123,7 @@ def restart_sync(tables: Tables, store: ListStore, clock: RunClock = RunClock(),
             unfinished.update(store.unfinished_runs(table))
     if run_identity(clock, lists, group) not in unfinished:
         return None
-    return run_sync(tables, store, clock, group, lists, allow_empty, on_conflict)
+    return run_sync(tables, store, clock, group, lists, allow_empty, on_conflict, on_malformed)
 
 
 def published_list(store: ListStore, name: str, run_id: str) -> DataFrame:
@@ -135,10 +152,12 @@ def action_counts(store: ListStore, lists=LISTS) -> DataFrame:
 # The feed holds active ownership entries with repeated keys and different
 # dates, which the strict merge refuses.  The reports reconcile such keys once
 # (``on_conflict="reduce"``) and keep the conflicts in the run's output.
+# Malformed rows count as gone from the feed (``on_malformed="delete"``).
 
 def _run(spark: SparkSession, tables_dir: str, purpose: str, lists) -> tuple[ListStore, str]:
     store = ListStore(spark, fresh_dir(spark, purpose))
-    return store, run_sync(Tables(spark, tables_dir), store, lists=lists, on_conflict="reduce")
+    return store, run_sync(Tables(spark, tables_dir), store, lists=lists, on_conflict="reduce",
+                           on_malformed="delete")
 
 
 def sync_main_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Runs of a sync: each list and group is a run of its own, and the next run starts from what was published."""
 
+import pytest
 from compare import data_dir
+from listsync.operators.merge import MalformedFeedError
 from listsync.operators.similarity import trigrams
-from listsync.plans.name_matching import screen_messages_against_lists
+from listsync.plans.name_matching import message_parties, screen_messages_against_lists
+from listsync.plans.main_flow import main_snapshot
 from listsync.plans.snapshot import RunClock
-from listsync.plans.sync_run import continue_published, published_log, run_sync
+from listsync.plans.sync_run import continue_published, published_list, published_log, run_sync
 from listsync.session import fresh_dir
 from listsync.sources.store import ListStore
 from listsync.sources.tables import LIST_ENTRIES, PAY_MESSAGES, Tables
@@ -14,13 +17,13 @@ from builders import list_row
 
 def test_groups_at_one_time_and_a_second_run(spark):
     tables, store = Tables(spark, data_dir("sf0.001")), ListStore(spark, fresh_dir(spark, "test_sync_runs"))
-    first = run_sync(tables, store, group=1, lists=("main",))
-    other = run_sync(tables, store, group=99, lists=("main",))
+    first = run_sync(tables, store, group=1, lists=("main",), on_malformed="delete")
+    other = run_sync(tables, store, group=99, lists=("main",), on_malformed="delete")
     assert first != other and published_log(store, "main", other).count() > 0
 
     store = ListStore(spark, fresh_dir(spark, "test_sync_runs"))
-    run_sync(tables, store, group=1, lists=("main",))
-    again = run_sync(continue_published(tables, store), store, RunClock("2026-07-02 00:00:00"), group=1, lists=("main",))
+    run_sync(tables, store, group=1, lists=("main",), on_malformed="delete")
+    again = run_sync(continue_published(tables, store), store, RunClock("2026-07-02 00:00:00"), group=1, lists=("main",), on_malformed="delete")
     assert published_log(store, "main", again).count() == 0
 
 
@@ -32,3 +35,38 @@ def test_short_names_hit_equal_names(spark):
     hits = screen_messages_against_lists(messages, entries).collect()
     assert [(h.party, h.ent_num, h.similarity) for h in hits] == [("王伟", 7, 1.0)]
     assert spark.createDataFrame([("ab",)], "n string").select(trigrams("n")).collect()[0][0] == []
+
+
+def test_malformed_feed_rows_stop_hold_or_delete(spark):
+    """Entries made up for a candidate with a wide address and one without a date."""
+    tables = Tables(spark, data_dir("sf0.01"))
+    snapshot = main_snapshot(tables)
+    wide, dateless = snapshot.rejected.first(), snapshot.quarantine.where("reason = 'no_date'").first()
+    entries = spark.createDataFrame([list_row(i, 1, r.name, str(r.entity_id), "20200101", "N")
+                                     for i, r in enumerate((wide, dateless), 1)]
+                                    + [list_row(3, 1, "Gone From The Feed", "-5", "20200101", "N")], LIST_ENTRIES)
+    tables = tables.with_table("list_entries", entries)
+
+    def states(policy):
+        store = ListStore(spark, fresh_dir(spark, "test_malformed"))
+        run_id = run_sync(tables, store, lists=("main",), on_malformed=policy)
+        return {r.ent_num: r.d_ind for r in published_list(store, "main", run_id).where("ent_num <= 3").collect()}
+
+    assert states("hold") == {1: "N", 2: "N", 3: "Y"}
+    assert states("delete") == {1: "Y", 2: "Y", 3: "Y"}
+    with pytest.raises(MalformedFeedError):
+        states("fail")
+
+
+def test_party_screening_equals_brute_force(spark):
+    tables = Tables(spark, data_dir("sf0.001"))
+    got = {(h.party.lower(), h.spec_name.lower())
+           for h in screen_messages_against_lists(tables.pay_messages, tables.list_entries).collect()}
+    grams = lambda s: {s[i:i + 3] for i in range(len(s) - 2)} or {s}
+    parties = {r.party.lower() for r in message_parties(tables.pay_messages).select("party").distinct().collect()}
+    names = {r.spec_name.rstrip(" ").lower() for r in tables.list_entries.where("d_ind = 'N' AND spec_name IS NOT NULL")
+             .select("spec_name").distinct().collect()}
+    listed = [(n, grams(n)) for n in names if n]
+    want = {(p, n) for p in parties for g in [grams(p)] for n, h in listed
+            if min(len(g), len(h)) >= 0.8 * max(len(g), len(h)) - 1e-9 and len(g & h) / len(g | h) >= 0.8}
+    assert got == want and want
