@@ -6,6 +6,9 @@ the capacities of its edges to the two terminals.  Edges between neighbouring
 blocks, stronger the closer they lie in the document tree, make it costly to
 label neighbours differently.  The minimum cut is the labelling of least total
 cost.
+
+Markup that looks like boilerplate marks all it encloses, unless that is the
+page's main text, as in a form around the whole page.
 """
 
 from __future__ import annotations
@@ -49,13 +52,19 @@ BOILERPLATE_WORDS = {
     "signup", "skip", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 CONTENT_TAGS = {"article", "main"}
-CONTENT_WORDS = {"article", "articlebody", "content", "entry", "main", "post", "story"}
+ARTICLE_WORDS = {"article", "articlebody", "entry", "post", "story"}
+CONTENT_WORDS = ARTICLE_WORDS | {"content", "main"}
+# Elements that are boilerplate even if they hold most of a page's text.
+NEVER_MAIN = {"nav", "footer", "button", "select", "menu"}
+LABELS = {"button", "label", "legend", "option"}
+# What an article must hold to count as main text, as a share of the text outside marks or of the largest article.
+LEAST_SHARE = 0.25
 
 # Log-odds for content of each piece of evidence.
 START = 0.5
 IN_CONTENT = 2.5
 OUTSIDE_CONTENT = -3.5  # where the page marks its main text elsewhere
-IN_BOILERPLATE = -8.0
+IN_BOILERPLATE = -4.0   # in place of IN_CONTENT
 LINKED = -3.0           # times the linked share of the text
 PER_100_CHARS = 0.7     # for up to 300 characters
 SENTENCE = 0.5
@@ -69,8 +78,14 @@ class Element:
     name: str
     depth: int
     parent: Element | None
-    content: bool
-    boilerplate: bool
+    content: bool = False
+    article: bool = False      # within an article, whose headers are its own
+    boilerplate: bool = False  # by its own markup; after ``spread_marks`` also by that around it
+    hidden: bool = False       # likewise
+    main: bool = False         # may be the main text
+    holds_main: bool = False
+    size: int = 0              # characters of text outside links and labels
+    unmarked: int = 0          # those outside marked elements within it
 
 
 @dataclass
@@ -85,23 +100,53 @@ def _open(name: str, attributes: str, parent: Element) -> Element:
     words = set()
     for m in NAMES.finditer(attributes):
         words.update(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", m[1]).lower()))
+    page, own = name in ("body", "html"), name in CONTENT_TAGS
+    article = parent.article or own or bool(words & ARTICLE_WORDS) and not page
+    named = bool(words & BOILERPLATE_WORDS - ({"header"} if article else set()))
     header = name == "header" and not parent.content
-    boilerplate = (parent.boilerplate or name in BOILERPLATE_TAGS or header or bool(words & BOILERPLATE_WORDS)
-                   and name not in ("body", "html", "article", "main") or bool(HIDDEN.search(attributes)))
-    content = parent.content or name in CONTENT_TAGS or bool(words & CONTENT_WORDS)
-    return Element(name, parent.depth + 1, parent, content, boilerplate)
+    return Element(name, parent.depth + 1, parent, parent.content or own or bool(words & CONTENT_WORDS), article,
+                   name in BOILERPLATE_TAGS or header or named and not page and not own,
+                   bool(HIDDEN.search(attributes)), own and (name == "main" or not named or bool(words & ARTICLE_WORDS)))
+
+
+def spread_marks(elements: list[Element]) -> None:
+    """Hand the marks of ``elements``, given parents first, on to the elements within.
+
+    A mark is dropped from an element that holds <main> or a large article, or
+    most of the page's text while there is little outside marked elements.
+    """
+    page = elements[0]
+    for e in reversed(elements[1:]):
+        e.parent.size += e.size
+        e.parent.unmarked += 0 if e.boilerplate or e.hidden else e.unmarked
+    outside = page.unmarked
+    least = LEAST_SHARE * max(1, outside, *(e.size for e in elements if e.main))
+    for e in reversed(elements[1:]):
+        e.holds_main |= e.name == "main" or e.main and e.size >= least
+        e.parent.holds_main |= e.holds_main
+    for e in elements[1:]:
+        most = 2 * e.size > page.size and outside < LEAST_SHARE * e.size and e.name not in NEVER_MAIN
+        marked = e.boilerplate or e.hidden
+        e.boilerplate = not (e.holds_main or most) and (e.boilerplate or e.parent.boilerplate)
+        e.hidden = not most and (e.hidden or e.parent.hidden)
+        if marked and not (e.boilerplate or e.hidden):
+            outside += e.unmarked
 
 
 def page_blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, character references decoded, white space made single spaces."""
-    at = root = Element("", 0, None, False, False)
-    blocks, block, links, position = [], Block(root), 0, 0
+    at = Element("", 0, None)
+    elements, blocks, block, links, position = [at], [], Block(at), 0, 0
 
     def text(raw: str) -> None:
         if raw:
             part = html.unescape(raw)
             block.parts.append(part)
-            block.linked += len(part) * (links > 0)
+            if links:
+                block.linked += len(part)
+            elif at.name not in LABELS and not part.isspace():
+                at.size += len(part)
+                at.unmarked += len(part)
 
     while m := MARKUP.search(page, position):
         text(page[position:m.start()])
@@ -133,23 +178,28 @@ def page_blocks(page: str) -> list[Block]:
                 if same.name in (name, "p") and same.name in SELF_CLOSING:
                     at = same.parent
             at = _open(name, m[3] or m[6] or "", at)
+            elements.append(at)
         if name == "a":
             links = 0 if closing else 1
         if block is None:
             block = Block(at)
     text(page[position:])
     blocks.append(block)
+    spread_marks(elements)
     for b in blocks:
         b.text = " ".join("".join(b.parts).split())
-    return [b for b in blocks if b.text]
+    return [b for b in blocks if b.text and not b.parent.hidden]
 
 
 def log_odds(block: Block, marked: bool) -> float:
     """How much speaks for the block being content; ``marked``: the page marks its main text."""
     z = START + PER_100_CHARS * min(len(block.text), 300) / 100 + LINKED * min(1, block.linked / len(block.text))
     z += SENTENCE * (block.text[-1] in ".!?…。")
-    z += IN_CONTENT if block.parent.content else OUTSIDE_CONTENT * marked
-    return z + IN_BOILERPLATE * block.parent.boilerplate
+    if block.parent.boilerplate:
+        z += IN_BOILERPLATE
+    elif block.parent.content:
+        z += IN_CONTENT
+    return z + OUTSIDE_CONTENT * (marked and not block.parent.content)
 
 
 def tree_distance(a: Element, b: Element) -> int:

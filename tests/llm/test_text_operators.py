@@ -86,6 +86,29 @@ def test_main_text_keeps_the_article_only(spark):
     assert rows == [(1, expected, len(expected)), (2, "", 0), (3, "", 0), (4, "", 0), (5, "", 0), (5, "no markup", 9)]
 
 
+STORY = ("<p>The council met on Tuesday to discuss the new bridge over the river.</p>"
+         "<p>Work is to begin in spring, once the plans are checked.</p>")
+STORY_TEXT = ("The council met on Tuesday to discuss the new bridge over the river.\n"
+              "Work is to begin in spring, once the plans are checked.")
+COMMENTS = "<section id='comments'>" + "<p>Reader: I have a good deal more to say about it.</p>" * 9 + "</section>"
+
+
+@pytest.mark.parametrize("page, title", [
+    (f"<form id='aspnetForm'><div><a href='/'>Home</a></div><div>{STORY}</div>{COMMENTS}</form><footer>&copy; us</footer>", ""),
+    (f"<div class='content-sidebar-wrap'><div>{STORY}</div><div class='sidebar'><p>More.</p></div></div>", ""),
+    (f"<div class='has-sidebar'><article>{STORY}</article><aside><p>Other stories.</p></aside></div>{COMMENTS}", ""),
+    (f"<article><header class='entry-header'><h1>A bridge</h1></header>{STORY}</article>", "A bridge\n"),
+    (f"<div>{STORY}</div><aside class='related'><article><p>A teaser.</p></article></aside>", ""),
+    (f"<article>{STORY}<div hidden><p>This is not shown to anyone who reads the page.</p></div></article>", ""),
+])
+def test_main_text_inside_what_looks_like_boilerplate(page, title):
+    assert main_text(f"<html><body>{page}</body></html>") == title + STORY_TEXT
+
+
+def test_main_text_of_a_login_page_is_empty():
+    assert main_text("<form><label>User</label><input><label>Password</label><input></form>") == ""
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello é"), (1, 3, "cy", None),
              (1, 3, "cy", None), (1, None, None, "late"), (2, 0, "system", "alone"), (None, 1, "dan", "no conversation")]
