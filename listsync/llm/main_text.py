@@ -32,15 +32,27 @@ NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 # Elements whose content is not page text, and is not markup either.
-RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "math", "object"}
+RAW = {"script", "style", "title", "textarea", "iframe"}
+# Elements whose text is not shown with the page: drawings, stand-ins and the source of formulas.
+UNSEEN = {"svg", "object", "noscript", "template", "annotation", "annotation-xml"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that stay inside a block; all others begin and end one.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "td",
-          "th", "time", "tt", "u", "var", "wbr"}
+          "th", "time", "tt", "u", "var", "wbr", "math"} | UNSEEN
 SPACE = {"br", "td", "th", "img"}
+SYMBOLS = {"mi", "mn", "mo", "ms", "mtext"}  # parts of a formula, set apart by spaces
+# Within svg and math, '/>' ends an element; these HTML elements end the drawing or formula, except in HTML_INSIDE.
+FOREIGN = {"svg", "math"}
+HTML_INSIDE = SYMBOLS | {"foreignobject", "desc", "annotation-xml"}
+BREAKOUT = {"article", "aside", "b", "blockquote", "br", "center", "code", "dd", "div", "dl", "dt", "em", "figure", "footer",
+            "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "i", "img", "li", "main", "nav", "ol", "p", "pre",
+            "section", "small", "span", "strong", "sub", "sup", "table", "u", "ul"}
+SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/\s*$""")
 # Elements that an opening tag of the same name closes.
 SELF_CLOSING = {"p", "li", "dt", "dd", "option", "tr", "td", "th"}
+# Elements beyond which it closes none.
+ENCLOSING = {"ul", "ol", "dl", "table", "div", "section", "article", "select", "blockquote", "object", "noscript", "template"}
 
 # Elements and words in class, id and role that mark boilerplate or the main text.
 BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog"}
@@ -86,12 +98,18 @@ class Element:
     holds_main: bool = False
     size: int = 0              # characters of text outside links and labels
     unmarked: int = 0          # those outside marked elements within it
+    foreign: bool = False      # in a drawing or formula, where other rules of markup hold
+    formula: bool = False
+    shown: bool = False        # a template that the browser puts in place
+    before: Block | None = None  # the block in which an unseen element begins
 
 
 @dataclass
 class Block:
     parent: Element
-    parts: list[str] = field(default_factory=list)
+    after: Element | None = None  # the unseen element that parts it from the block before
+    parts: list[tuple[str, Element, bool]] = field(default_factory=list)  # text, its element, whether linked
+    joined: Block | None = None   # the block that it goes on
     linked: int = 0
     text: str = ""
 
@@ -106,7 +124,9 @@ def _open(name: str, attributes: str, parent: Element) -> Element:
     header = name == "header" and not parent.content
     return Element(name, parent.depth + 1, parent, parent.content or own or bool(words & CONTENT_WORDS), article,
                    name in BOILERPLATE_TAGS or header or named and not page and not own,
-                   bool(HIDDEN.search(attributes)), own and (name == "main" or not named or bool(words & ARTICLE_WORDS)))
+                   bool(HIDDEN.search(attributes)), own and (name == "main" or not named or bool(words & ARTICLE_WORDS)),
+                   foreign=name in FOREIGN or parent.foreign and parent.name not in HTML_INSIDE,
+                   formula=name == "math" or parent.formula, shown=name == "template" and "shadowroot" in attributes)
 
 
 def spread_marks(elements: list[Element]) -> None:
@@ -137,14 +157,13 @@ def page_blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, character references decoded, white space made single spaces."""
     at = Element("", 0, None)
     elements, blocks, block, links, position = [at], [], Block(at), 0, 0
+    endless = set()
 
     def text(raw: str) -> None:
         if raw:
             part = html.unescape(raw)
-            block.parts.append(part)
-            if links:
-                block.linked += len(part)
-            elif at.name not in LABELS and not part.isspace():
+            block.parts.append((part, at, links > 0))
+            if not links and at.name not in LABELS and not part.isspace():
                 at.size += len(part)
                 at.unmarked += len(part)
 
@@ -154,14 +173,25 @@ def page_blocks(page: str) -> list[Block]:
         name = (m[2] or m[5] or "").lower()
         if not name:
             continue
-        closing = bool(m[1] or m[4])
+        closing, attributes = bool(m[1] or m[4]), m[3] or m[6] or ""
+        ended = not closing and attributes.endswith("/") and bool(SELF_CLOSED.search(attributes))
         if name in RAW and not closing:
-            end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, position)
-            position = end.end() if end else len(page)
+            if not ended and name not in endless:
+                end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, position)
+                if end:
+                    position = end.end()
+                elif name in ("script", "style"):
+                    position = len(page)
+                else:
+                    endless.add(name)
             continue
-        if name in SPACE:
-            block.parts.append(" ")
-        elif name not in INLINE:
+        if at.foreign and name in BREAKOUT and not closing and at.name not in HTML_INSIDE:
+            while at.foreign:
+                at = at.parent
+        after_formula = bool(block.parts) and block.parts[-1][1].formula
+        if name in SPACE or name in SYMBOLS and after_formula and not closing:
+            block.parts.append((" ", at, False))
+        elif name not in INLINE and not at.formula:
             blocks.append(block)
             block, links = None, 0
         if closing:
@@ -170,15 +200,26 @@ def page_blocks(page: str) -> list[Block]:
                 opened = opened.parent
             if opened.parent is not None:
                 at = opened.parent
-        elif name not in VOID:
+                # Without an end tag, what follows may be the rest of the page, so only here is it known to be unseen.
+                if name in UNSEEN:
+                    opened.hidden |= not opened.shown
+                    if block is not opened.before:
+                        blocks.append(block)
+                        block = Block(at, opened)
+        elif name not in VOID and not (ended and (at.foreign or name in FOREIGN)):
             if name in SELF_CLOSING or at.name == "p" and name not in INLINE:
-                same, stop = at, {"ul", "ol", "dl", "table", "div", "section", "article", "select", "blockquote"}
-                while same.parent is not None and same.name not in {name, "p"} | stop:
+                same = at
+                while same.parent is not None and same.name not in {name, "p"} | ENCLOSING:
                     same = same.parent
                 if same.name in (name, "p") and same.name in SELF_CLOSING:
                     at = same.parent
-            at = _open(name, m[3] or m[6] or "", at)
+            at = _open(name, attributes, at)
+            at.before = block if name in UNSEEN else None
             elements.append(at)
+            if name == "math" and at.parent.name == "span":
+                at.parent.hidden = False  # the formula is hidden only because a picture of it is shown
+            elif at.hidden and name in INLINE and not after_formula and "aria-hidden" in attributes:
+                at.hidden = False  # seen, though not read aloud; after a formula it is the same once more
         if name == "a":
             links = 0 if closing else 1
         if block is None:
@@ -187,8 +228,14 @@ def page_blocks(page: str) -> list[Block]:
     blocks.append(block)
     spread_marks(elements)
     for b in blocks:
-        b.text = " ".join("".join(b.parts).split())
-    return [b for b in blocks if b.text and not b.parent.hidden]
+        if b.after is not None and b.after.hidden:
+            b.joined = b.after.before.joined or b.after.before
+            b.joined.parts += b.parts
+            b.parts = []
+    for b in blocks:
+        b.linked = sum(len(part) for part, e, linked in b.parts if linked and not e.hidden)
+        b.text = " ".join("".join([part for part, e, _ in b.parts if not e.hidden]).split())
+    return [b for b in blocks if b.text]
 
 
 def log_odds(block: Block, marked: bool) -> float:

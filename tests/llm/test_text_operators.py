@@ -105,6 +105,28 @@ def test_main_text_inside_what_looks_like_boilerplate(page, title):
     assert main_text(f"<html><body>{page}</body></html>") == title + STORY_TEXT
 
 
+@pytest.mark.parametrize("unseen", [
+    "<svg id='chart'/>", "<svg><path d='M0'>", "<svg><path d='M0'/><text>Label</text></svg>", "<math display='block'/>",
+    "<object data='a.swf'>", "<noscript>", "<noscript/>", "<template>", "<noscript><p>Turn on scripts.</p></noscript>",
+    "<template><div>{{ name }}</div></template>", "<object data='a.swf'><p>No player.</p></object>", "<iframe src='a'/>",
+])
+def test_main_text_goes_on_after_unseen_elements(unseen):
+    first, second = STORY_TEXT.split("\n")
+    page = f"<article><p>{first}</p>{unseen}<p>{second}</p><svg><g></g></svg><noscript>x</noscript><p>The end.</p></article>"
+    assert main_text(page) == STORY_TEXT + "\nThe end."
+    closed = unseen.endswith(("/>", "</svg>", "</noscript>", "</template>", "</object>")) and unseen != "<noscript/>"
+    if closed:
+        assert main_text(f"<article><p>The council met {unseen}on Tuesday.</p></article>") == "The council met on Tuesday."
+
+
+def test_main_text_keeps_formulas_once():
+    formula = ("<math><semantics><mrow><mi>E</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow>"
+               "<annotation encoding='application/x-tex'>E=\\frac12</annotation></semantics></math>")
+    for shown in (formula, f"<span style='display: none'>{formula}</span><img src='e.png' aria-hidden='true'>",
+                  f"<span><span>{formula}</span><span aria-hidden='true'><span>E=12</span></span></span>"):
+        assert main_text(f"<article><p>We find {shown} for all.</p></article>") == "We find E = 1 2 for all."
+
+
 def test_main_text_of_a_login_page_is_empty():
     assert main_text("<form><label>User</label><input><label>Password</label><input></form>") == ""
 
