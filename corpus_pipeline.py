@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from listsync.llm.corpus import read_corpus
 from listsync.llm.mixing import mix_documents
 from listsync.llm.near_duplicates import near_duplicate_classes
-from listsync.llm.packing import pack_documents_by_words
+from listsync.llm.packing import pack_documents_by_tokens
+from listsync.llm.token_counts import default_tokenizer_file
 from listsync.llm.toxicity import learn_toxicity, toxicity_score
 from listsync.session import materialize
 
@@ -40,7 +41,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The sequence and offset of every piece of every document."""
-    return pack_documents_by_words(docs)
+    return pack_documents_by_tokens(docs, default_tokenizer_file())
 
 
 STAGES = [

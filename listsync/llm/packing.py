@@ -15,9 +15,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listsync.llm.corpus import read_corpus, word_count
+from listsync.llm.corpus import read_corpus
+from listsync.llm.token_counts import default_tokenizer_file, token_count
+from listsync.session import materialize
 
-LENGTHS = (1024, 2048, 4096, 8192)  # permitted sequence lengths
+LENGTHS = (1024, 2048, 4096, 8192)  # permitted sequence lengths, in tokens
 FIXED_COST = 64.0        # cost of any sequence, in units of length
 SQUARE_COST = 1 / 32768  # cost of attention: this times the squared length
 SHARD = 4_000_000        # length packed together in one task; more would hardly fill sequences better
@@ -68,8 +70,9 @@ def pack_documents(docs: DataFrame, length: Column, lengths: Sequence[int] = LEN
     sequence.  Equal input is packed equally.
     """
     most = max(lengths)
-    counted = docs.select("doc_id", F.coalesce(length, F.lit(0)).cast("long").alias("length")).groupBy(
-        "doc_id", "length").agg(F.count(F.lit(1)).alias("copies"))
+    # Kept, as lengths can be costly to find and are read twice.
+    counted = materialize(docs.select("doc_id", F.coalesce(length, F.lit(0)).cast("long").alias("length")).groupBy(
+        "doc_id", "length").agg(F.count(F.lit(1)).alias("copies")), "document_lengths")
     total = counted.agg(F.sum(F.col("length") * F.col("copies"))).collect()[0][0] or 0
     pieces = (counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
                      .withColumn("piece", F.explode(F.sequence(F.lit(0), F.greatest(
@@ -94,11 +97,11 @@ def pack_documents(docs: DataFrame, length: Column, lengths: Sequence[int] = LEN
     return packed.unionByName(empty)
 
 
-def pack_documents_by_words(docs: DataFrame) -> DataFrame:
-    """Pack whole documents, their length counted in words."""
-    return pack_documents(docs, word_count(F.col("text")))
+def pack_documents_by_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Pack whole documents, their length counted in tokens, as a model's context is."""
+    return pack_documents(docs, token_count(F.col("text"), tokenizer_file))
 
 
 def packed_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
-    return pack_documents_by_words(read_corpus(spark, tables_dir, "documents"))
+    return pack_documents_by_tokens(read_corpus(spark, tables_dir, "documents"), default_tokenizer_file())

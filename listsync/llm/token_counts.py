@@ -164,7 +164,11 @@ def document_token_counts(docs: DataFrame, tokenizer_file: str, context: int = 1
     return counted.withColumn("over_limit", F.col("n_tokens") > context)
 
 
+def default_tokenizer_file() -> str:
+    """The vocabulary in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def document_token_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of all documents under the vocabulary in the folder named by TOKENIZER_DIR."""
-    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return document_token_counts(read_corpus(spark, tables_dir, "documents"), tokenizer_file)
+    return document_token_counts(read_corpus(spark, tables_dir, "documents"), default_tokenizer_file())

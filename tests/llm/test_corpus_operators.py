@@ -12,7 +12,8 @@ from listsync.llm.mixing import mix_documents, mix_sources, route_words, source_
 from listsync.llm.near_duplicates import near_duplicate_classes, shingle_sets, sketches
 from listsync.llm.near_vectors import near_vector_classes
 from listsync.llm.nearest_vectors import nearest_vectors
-from listsync.llm.packing import LENGTHS, pack_documents
+from listsync.llm.packing import LENGTHS, pack_documents, packed_documents_job
+from listsync.llm.token_counts import default_tokenizer_file, document_token_counts
 from listsync.llm.warc import archive_records, read_archived_pages, register_warc
 from listsync.session import fresh_dir
 
@@ -81,6 +82,16 @@ def test_packing_places_every_word_once(spark):
     assert pack_documents(docs.limit(0), F.col("words")).count() == 0
 
 
+def test_packed_sequences_hold_no_more_tokens_than_their_length(spark, tmp_path):
+    texts = ["unforeseeable Überraschungen, naturalmente! " * n for n in (3, 100, 200, 900)] + ["", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    tokens = {r.doc_id: r.n_tokens for r in document_token_counts(docs, default_tokenizer_file()).collect()}
+    packed = packed_documents_job(spark, str(tmp_path)).toPandas()
+    assert packed.groupby("doc_id")["size"].sum().to_dict() == tokens
+    assert (packed.groupby("sequence")["size"].sum() <= packed.groupby("sequence").sequence_length.first()).all()
+
+
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_archived_pages_come_back(spark, compression):
     register_warc(spark)
