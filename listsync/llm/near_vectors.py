@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from listsync.llm.components import linked_components
 from listsync.llm.corpus import read_corpus
-from listsync.llm.vectors import cosine_column, matrix, units, usable_vectors
+from listsync.llm.vectors import cosine_column, matrices, units, usable_vectors
 from listsync.session import materialize
 
 COSINE = 0.9
@@ -52,21 +52,22 @@ def project(vectors: DataFrame, orders: int, signs: int, seed: int = 11) -> Data
     """``id``, ``cells`` and ``places`` (cell and place in each order) and ``tight`` (finer cells of the first orders)."""
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if not len(batch):
-                continue
-            x = units(matrix(batch.v))
-            rng = np.random.default_rng(seed)
-            at = x @ rng.normal(size=(x.shape[1], orders))
-            cells = np.zeros((len(x), orders), np.int64)
-            tight = None
-            for i in range(signs + GROUP_SIGNS):
-                if i == signs:
-                    tight = cells[:, :GROUP_ORDERS].copy()
-                if i < signs:
-                    cells = 2 * cells + (x @ rng.normal(size=(x.shape[1], orders)) > 0)
-                else:
-                    tight = 2 * tight + (x @ rng.normal(size=(x.shape[1], tight.shape[1])) > 0)
-            yield pd.DataFrame({"id": batch.id, "cells": list(cells), "places": list(at), "tight": list(tight)})
+            for rows, x in matrices(batch.v):
+                x = units(x)
+                rng = np.random.default_rng(seed)
+                at = x @ rng.normal(size=(x.shape[1], orders))
+                # A cell's number begins with the length of its vectors, so those of different lengths never meet.
+                cells = np.full((len(x), orders), x.shape[1], np.int64)
+                tight = None
+                for i in range(signs + GROUP_SIGNS):
+                    if i == signs:
+                        tight = cells[:, :GROUP_ORDERS].copy()
+                    if i < signs:
+                        cells = 2 * cells + (x @ rng.normal(size=(x.shape[1], orders)) > 0)
+                    else:
+                        tight = 2 * tight + (x @ rng.normal(size=(x.shape[1], tight.shape[1])) > 0)
+                yield pd.DataFrame({"id": batch.id.iloc[rows].to_numpy(), "cells": list(cells), "places": list(at),
+                                    "tight": list(tight)})
 
     return vectors.select("id", "v").mapInPandas(
         places, "id long, cells array<long>, places array<double>, tight array<long>")
@@ -81,7 +82,7 @@ def _at_least(pairs: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
 def near_vector_classes(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row of ``vectors``.
 
-    Vectors with at least the ``cosine`` are linked.  n_links counts the other
+    Vectors of equal length with at least the ``cosine`` are linked.  n_links counts the other
     rows linked directly, component_id is the least vec_id reachable over links
     and ``kept`` marks that row.  Vectors that cannot be compared (see
     ``usable_vectors``) have no links.

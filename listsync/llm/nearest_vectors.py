@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from heapq import heappop, heappush
 
 import numpy as np
@@ -174,13 +175,35 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, recall: fl
     its own neighbour.  ``score`` is the cosine in double precision; ties go to
     the smaller vec_id, and rows that repeat a vec_id count once.  Vectors that
     cannot be compared (see ``usable_vectors``) take no part on either side.
+    Neighbours are as long as the query: each length has an index of its own,
+    but for rare lengths, whose few vectors are all compared.
     """
     spark = vectors.sparkSession
     rows = materialize(usable_vectors(vectors).dropDuplicates(["id"]), "vectors")
     if rows.isEmpty():
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    index, placed = build_index(rows, k, recall)
     queries = rows.withColumn("vec_id", F.col("id")).where(is_query).select("id", "v")
+    length = F.size("v")
+    counts = {r["n"]: r["count"] for r in rows.groupBy(length.alias("n")).count().collect()}
+    common = [n for n in counts if counts[n] > BLOCK] or [max(counts, key=lambda n: (counts[n], n))]
+    found = [search_index(rows.where(length == n), queries.where(length == n), k, recall) for n in common]
+    if len(common) < len(counts):
+        asked, held = (side.where(~length.isin(common)).groupBy(length) for side in (queries, rows))
+        found.append(asked.cogroup(held).applyInPandas(lambda a, b: compare(a, b, k), NEIGHBOURS))
+    return _top(reduce(DataFrame.unionByName, found).where(F.col("score") >= -2), k).select(
+        "query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+
+
+def compare(asking: pd.DataFrame, held: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` nearest of the rows held for each row asking."""
+    if not len(asking) or not len(held):
+        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    return nearest(asking.id.to_numpy(), matrix(asking.v), held.id.to_numpy(), matrix(held.v), k)
+
+
+def search_index(rows: DataFrame, queries: DataFrame, k: int, recall: float) -> DataFrame:
+    """Candidates for the ``k`` nearest of each query among ``rows``, all of one length, found by their index."""
+    index, placed = build_index(rows, k, recall)
     parts = -(-queries.count() // BLOCK) or 1
     blocks = -(-index.sizes // BLOCK)
 
@@ -202,14 +225,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, recall: fl
     asked = (queries.mapInPandas(go, "id long, v array<double>, cell long, block long")
                     .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")))
 
-    def compare(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        if not len(asking) or not len(held):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return nearest(asking.id.to_numpy(), matrix(asking.v), held.id.to_numpy(), matrix(held.v), k)
-
     keys = ["cell", "block", "part"]
-    found = asked.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInPandas(compare, NEIGHBOURS)
-    return _top(found.where(F.col("score") >= -2), k).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+    return asked.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInPandas(lambda a, b: compare(a, b, k), NEIGHBOURS)
 
 
 def nearest_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -197,6 +197,17 @@ def test_nearest_vectors_find_most_neighbours(spark):
     assert nearest_vectors(frame.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    _, rows = vectors_with_copies()
+    short = [(1000 + i, v) for i, v in enumerate([[1.0, 2.0, 3.0]] * 3 + [[3.0, -1.0, 0.5], [1.0, 2.1, 3.0, 4.0]])]
+    frame = spark.createDataFrame(rows[:60] + short, "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vector_classes(frame).collect()}
+    assert [found[i] for i, _ in short] == [(2, 1000)] * 3 + [(0, 1003), (0, 1004)]
+    nearest = nearest_vectors(frame, F.col("vec_id").isin(0, 1000, 1004)).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in nearest if r.query_id == 1000] == [1001, 1002, 1003]
+    assert len([r for r in nearest if r.query_id == 0]) == 5 and not [r for r in nearest if r.query_id == 1004]
+
+
 def test_pipeline_stages_hand_documents_on(spark, tmp_path):
     clean = [f"text{i} " + " ".join(f"w{i}x{k}" for k in range(30)) for i in range(60)]
     rows = [(i, t, "en", f"s{i % 2}", len(t or "")) for i, t in enumerate([*clean, clean[0], None, ""])]
