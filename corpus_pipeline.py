@@ -28,9 +28,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate class; rows that repeat a kept document stay."""
-    gone = near_duplicate_classes(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each near-duplicate class, also where rows repeat a doc_id or have none."""
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    classes = near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text"))
+    gone = classes.where(~F.col("kept")).select(F.col("doc_id").alias("_row"))
+    return rows.join(gone, "_row", "left_anti").select(*docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

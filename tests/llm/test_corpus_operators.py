@@ -208,6 +208,14 @@ def test_vectors_of_every_length_are_compared(spark):
     assert len([r for r in nearest if r.query_id == 0]) == 5 and not [r for r in nearest if r.query_id == 1004]
 
 
+def test_one_row_of_each_copy_stays(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = [(1, text), (1, text), (2, text), (None, text), (None, "some other words"), (None, "some other words"), (3, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.text for r in left) == sorted([text, "some other words", "alone"])
+
+
 def test_pipeline_stages_hand_documents_on(spark, tmp_path):
     clean = [f"text{i} " + " ".join(f"w{i}x{k}" for k in range(30)) for i in range(60)]
     rows = [(i, t, "en", f"s{i % 2}", len(t or "")) for i, t in enumerate([*clean, clean[0], None, ""])]
