@@ -1,11 +1,11 @@
 """Near-duplicate embeddings by counting collisions of one-dimensional projections.
 
-Every vector is projected on many random directions.  On each of them the
-vectors are sorted, and a vector collides with those in a window around it.
-Two near vectors collide on most directions and two others on fewer, so the
-count of a pair's collisions tells which pairs to check.  To keep windows short
-however many vectors there are, each order is split into cells by the signs of
-further projections, whose number grows with the logarithm of the input.
+Every vector is projected on many random directions.  On each of them a vector
+collides with those of its cell whose places lie in a window around its own.
+Cells are made by the signs of further projections, whose number grows with the
+logarithm of the input; they rule out most pairs, since a window alone lets a
+fixed share of all pairs through.  The count of a pair's collisions then tells
+which pairs to check.
 Pairs with at least COLLISIONS collisions are checked by their cosine; the
 number of orders follows from the recall wanted for pairs right at the threshold.
 
