@@ -28,7 +28,8 @@ def rotate_perspectives(turns: DataFrame, messages: int = MESSAGES, narrators: S
 
     ``turns`` has conv_id, turn, role (the speaker) and text.  ``text`` holds up
     to ``messages`` consecutive messages, each between start and end marks with
-    its role and, for users, the speaker's name.  ``learn`` lists the spans
+    its role and, for users, the speaker's name.  Later parts begin with the
+    narrators' opening messages once more, beyond that number.  ``learn`` lists the spans
     (``start`` and ``stop``, in characters from 0) of what the assistant says,
     end mark included.  A part may have none.
 
@@ -42,7 +43,9 @@ def rotate_perspectives(turns: DataFrame, messages: int = MESSAGES, narrators: S
                           F.coalesce("text", F.lit("")).alias("said")).distinct()
     ordered = spoken.withColumns({"_late": F.col("turn").isNull(), "_tie": F.xxhash64("said")})
     numbered = assign_consecutive_ids(ordered, ["conv_id", "_late", "turn", "speaker", "_tie"], 0, "_at")
-    firsts = numbered.groupBy(F.col("conv_id").alias("_conv")).agg(F.min("_at").alias("_first"))
+    talk = F.when(~F.col("speaker").isin(*narrators), F.col("_at"))
+    firsts = numbered.groupBy(F.col("conv_id").alias("_conv")).agg(
+        F.min("_at").alias("_first"), F.max("_at").alias("_last"), F.min(talk).alias("_talk"))
     assistants = (numbered.where(~F.col("speaker").isin(*narrators))
                           .select(F.col("conv_id").alias("_conv"), F.col("speaker").alias("assistant")).distinct())
     same = F.col("conv_id").eqNullSafe(F.col("_conv"))
@@ -53,8 +56,10 @@ def rotate_perspectives(turns: DataFrame, messages: int = MESSAGES, narrators: S
     before = F.concat(F.lit(START), head, F.lit("\n"))
     message = F.struct("_at", own.alias("own"), F.char_length(before).alias("skip"),
                        F.concat(before, "said", F.lit(END + "\n")).alias("text"))
+    part = lambda at: F.floor((F.col(at) - F.col("_first")) / messages).cast("int")
+    until = F.when(F.col("_at") < F.col("_talk"), part("_last")).otherwise(part("_at"))
     parts = (numbered.join(firsts, same).drop("_conv")
-                     .withColumn("part", F.floor((F.col("_at") - F.col("_first")) / messages).cast("int"))
+                     .withColumn("part", F.explode(F.sequence(part("_at"), until)))
                      .join(assistants, same)
                      .groupBy("conv_id", "assistant", "part").agg(F.sort_array(F.collect_list(message)).alias("said")))
     starts = F.transform("said", lambda m, i: F.aggregate(F.slice("said", 1, i), F.lit(0),

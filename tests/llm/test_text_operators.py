@@ -150,3 +150,13 @@ def test_long_conversations_go_on_in_further_parts(spark):
     assert [r.n_messages for r in rows] == [64, 64, 22]
     said = [r.text[s.start:s.stop] for r in rows for s in r.learn]
     assert said == [f"m{i}{END}" for i in range(0, 150, 2)]
+
+
+def test_every_part_begins_with_the_instructions(spark):
+    """The turns are made up for this test."""
+    turns = spark.range(10).selectExpr("7L conv_id", "id turn", "if(id in (0, 5), 'system', if(id % 2 = 0, 'a', 'b')) role",
+                                       "concat('m', id) text")
+    rows = rotate_perspectives(turns, messages=4).where("assistant = 'a'").orderBy("part").collect()
+    assert [r.n_messages for r in rows] == [4, 5, 3]
+    assert all(r.text.startswith("<|im_start|>system\nm0<|im_end|>\n") for r in rows)
+    assert [r.text[s.start:s.stop] for r in rows for s in r.learn] == [f"m{i}{END}" for i in (2, 4, 6, 8)]
