@@ -24,8 +24,8 @@ from listsync.llm.corpus import read_corpus
 from listsync.llm.token_counts import PRETOKEN, SPLIT, UNCOMMON, byte_alphabet, default_tokenizer_file, load_tokenizer
 from listsync.session import materialize
 
-# Words held in memory, about 80 MB in each Python worker.  The value affects speed and memory only.
-TABLE_WORDS = 400_000
+# Words held in memory, about 40 MB in each Python worker.  The value affects speed and memory only.
+TABLE_WORDS = 200_000
 
 # Characters of a text that are split at a time, which bounds the memory that one very long text takes.
 CHUNK = 1_000_000
@@ -151,16 +151,11 @@ def decode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     that are no characters, as where an array ends inside one, become U+FFFD.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        pieces = dict(enumerate(vocabulary_pieces(load_tokenizer(f.read())[0])))
-
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for arrays in batches:
-            yield pd.Series([None if ids is None else
-                             b"".join(filter(None, map(pieces.get, ids.tolist()))).decode(errors="replace")
-                             for ids in arrays], dtype=object)
-
-    return docs.withColumn("decoded", decode("ids"))
+        pieces = vocabulary_pieces(load_tokenizer(f.read())[0])
+    # The vocabulary travels in the plan, in which each id finds its piece by position; no Python worker is needed.
+    vocabulary = F.split(F.lit(",".join(p.hex() for p in pieces)), ",")
+    joined = F.array_join(F.transform("ids", lambda i: F.get(vocabulary, i)), "")
+    return docs.withColumn("decoded", F.make_valid_utf8(F.unhex(joined).cast("string")))
 
 
 def document_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
