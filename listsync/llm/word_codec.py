@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,6 +31,9 @@ TABLE_WORDS = 200_000
 # Characters of a text that are split at a time, which bounds the memory that one very long text takes.
 CHUNK = 1_000_000
 
+# Texts encoded at a time, which bounds the memory that their ids take in a Python worker.
+ROWS = 500
+
 # The split pattern of byte-level BPE vocabularies; (?U) lets white space be that of Unicode.
 WORDS = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -128,11 +132,13 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, limit: int = TABLE_WO
         definition = f.read()
     table = docs.sparkSession.sparkContext.broadcast(word_table(docs.select("text"), definition, limit))
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = WordEncoder(definition, table.value)
-        for texts in batches:
-            yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
+        for batch in batches:
+            for start in range(0, len(batch), ROWS):
+                ids = [encoder.encode(text.as_py()) for text in batch.slice(start, ROWS)]
+                yield pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids))
 
     return docs.withColumn("ids", encode("text"))
 
