@@ -67,7 +67,8 @@ class MergeSpec:
     value of every column for an inserted row; ``update`` and ``delete`` give
     the columns an update (or reactivation) and a soft delete assign, all
     other columns keep their value.  Values are Columns over ``src(...)``,
-    ``tgt(...)`` and literals.
+    ``tgt(...)`` and literals.  ``within`` names columns, such as the group, that
+    list rows and snapshot rows must share besides name and entity.
     """
 
     columns: tuple[str, ...]
@@ -78,6 +79,7 @@ class MergeSpec:
     source_entity: str = "entity_id"
     source_date: str = "updated_date"
     new_id_order: tuple[str, ...] = field(default=("entity_id", "name"))
+    within: tuple[str, ...] = ()
 
 
 def action_of(in_target: Column, in_source: Column) -> Column:
@@ -103,8 +105,10 @@ def diff_snapshot(target: DataFrame, source: DataFrame, spec: MergeSpec | None =
     s = source.select(*[F.col(c).alias(SOURCE_PREFIX + c) for c in source.columns],
                       F.lit(True).alias("_s_present"),
                       F.col(name).alias("_s_name"), key_as_text(entity).alias("_s_remark"))
-    joined = t.join(s, (F.col("_t_name") == F.col("_s_name")) & (F.col("_t_remark") == F.col("_s_remark")),
-                    "full_outer")
+    same = (F.col("_t_name") == F.col("_s_name")) & (F.col("_t_remark") == F.col("_s_remark"))
+    for c in spec.within if spec else ():
+        same &= tgt(c) == src(c)
+    joined = t.join(s, same, "full_outer")
     in_t = F.col("_t_present").isNotNull()
     in_s = F.col("_s_present").isNotNull()
     return (joined.withColumn("in_target", in_t).withColumn("in_source", in_s)
@@ -113,12 +117,23 @@ def diff_snapshot(target: DataFrame, source: DataFrame, spec: MergeSpec | None =
 
 
 def hold_entries(diff: DataFrame, held: DataFrame) -> DataFrame:
-    """``diff`` without the soft deletes of entries whose ``entity_id`` and ``name`` are in ``held``."""
-    keys = held.select(trim_key("name").alias("_held_name"), key_as_text("entity_id").alias("_held_remark")).distinct()
+    """``diff`` without the soft deletes of entries whose ``entity_id`` and ``name`` are in ``held``.
+
+    The column ``held`` has the least ``reason`` for each entry that was spared, else NULL.
+    """
+    keys = (held.groupBy(trim_key("name").alias("_held_name"), key_as_text("entity_id").alias("_held_remark"))
+                .agg(F.min("reason").alias("_reason")))
     same = (trim_key(tgt("spec_name")) == F.col("_held_name")) & (tgt("remark") == F.col("_held_remark"))
-    kept = F.col("_held_name").isNotNull() & (F.col("action") == "soft_delete")
-    return (diff.join(keys, same, "left").withColumn("action", F.when(~F.coalesce(kept, F.lit(False)), F.col("action")))
-                .drop("_held_name", "_held_remark"))
+    spared = F.when(F.col("action") == "soft_delete", F.col("_reason"))
+    return (diff.join(keys, same, "left").withColumn("held", spared)
+                .withColumn("action", F.when(F.col("held").isNull(), F.col("action")))
+                .drop("_held_name", "_held_remark", "_reason"))
+
+
+def held_entries(diff: DataFrame) -> DataFrame:
+    """The list entries that :func:`hold_entries` spared, each with the ``reason``."""
+    return diff.where(F.col("held").isNotNull()).select(
+        *[tgt(c).alias(c) for c in ("ent_num", "group_id", "spec_name", "remark")], F.col("held").alias("reason"))
 
 
 def change_frame(diff: DataFrame, spec: MergeSpec) -> DataFrame:

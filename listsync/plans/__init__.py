@@ -6,7 +6,8 @@ from importlib import import_module
 
 # Modules holding DuckDB SQL that states what a job returns, as constants
 # named ``<JOB>_SQL``.  The tests run them over the same tables.
-_SQL_MODULES = ("listsync.plans.feed_sql", "listsync.plans.sync_sql", "listsync.plans.screening_sql")
+_SQL_MODULES = ("listsync.plans.feed_sql", "listsync.plans.sync_sql", "listsync.plans.screening_sql",
+                "listsync.plans.history_sql")
 
 
 def reference_sql(name: str) -> str:

@@ -77,9 +77,11 @@ def wide_addresses(snapshot: Snapshot) -> DataFrame:
     return snapshot.rejected.select("entity_id", "name", text_length("address").alias("address_length"))
 
 
-def main_spec(clock: RunClock, group: int) -> MergeSpec:
+def main_spec(clock: RunClock, group: int | None) -> MergeSpec:
     """Column assignments of the main list for each action.
 
+    With ``group`` None, rows are matched within groups and inserted into that of the snapshot row.
+
     Inserted rows carry the run's local time in ``updated_date_utc`` and in
     the delete stamps, and the actor in the delete user columns, as the
     procedure this reproduces has always written them.
@@ -87,8 +89,8 @@ def main_spec(clock: RunClock, group: int) -> MergeSpec:
     local, utc, actor = clock.local, clock.utc, F.lit(config.ACTOR)
     null_s, null_ts = F.lit(None).cast("string"), F.lit(None).cast("timestamp_ntz")
     insert = {
-        "ent_num": src("ent_num"), "group_id": F.lit(group).cast("long"), "spec_name": src("name"),
-        "remark": key_as_text(src("entity_id")), "updated_date": src("updated_date"), "d_ind": F.lit("N"),
+        "ent_num": src("ent_num"), "group_id": src("group_id") if group is None else F.lit(group).cast("long"),
+        "spec_name": src("name"), "remark": key_as_text(src("entity_id")), "updated_date": src("updated_date"), "d_ind": F.lit("N"),
         "tax_id": null_s, "tax_id_cd": null_s, "ident": src("ident_type"), "ident_o": null_s,
         "id_num": src("ident_number"), "dob": src("dob"), "address": src("address"),
         "state": F.coalesce(src("city"), F.lit("")), "country": src("country"), "source": null_s,
@@ -109,7 +111,9 @@ def main_spec(clock: RunClock, group: int) -> MergeSpec:
         "d_ind": F.lit("Y"), "del_user_id": actor, "del_date": local, "approve_del_user_id": actor,
         "approve_del_date": local, "del_date_utc": utc,
     }
-    return MergeSpec(columns=MAIN_COLUMNS, insert=insert, update=update, delete=delete)
+    return MergeSpec(columns=MAIN_COLUMNS, insert=insert, update=update, delete=delete,
+                     new_id_order=(("group_id",) if group is None else ()) + ("entity_id", "name"),
+                     within=("group_id",) if group is None else ())
 
 
 @dataclass(frozen=True)
@@ -128,25 +132,38 @@ def main_list(list_entries: DataFrame) -> DataFrame:
     return list_entries.where(F.col("list_name") == "main")
 
 
-def sync_main(snapshot_rows: DataFrame, list_entries: DataFrame, group: int = config.MAIN_GROUP,
+def for_every_group(snapshot_rows: DataFrame, target: DataFrame) -> DataFrame:
+    """Each snapshot row once per group of the list; a list has a handful of groups, whatever its size."""
+    groups = sorted(r[0] for r in target.select("group_id").distinct().collect() if r[0] is not None)
+    return snapshot_rows.withColumn("group_id", F.explode(F.array(*[F.lit(g) for g in groups]).cast("array<bigint>")))
+
+
+def sync_main(snapshot_rows: DataFrame, list_entries: DataFrame, group: int | None = config.MAIN_GROUP,
               clock: RunClock = RunClock(), allow_empty: bool = False, held: DataFrame | None = None) -> SyncResult:
-    """Reconcile the main snapshot with ``group`` of the main list.
+    """Reconcile the main snapshot with ``group`` of the main list, or with each of its groups if it is None.
 
     Rows of other groups (NULL groups too) pass through unchanged.  New rows
     are numbered after the greatest id of the whole main list (0 if empty)
-    in (entity_id, name) order.  Entries named in ``held`` (entity_id, name)
+    in (entity_id, name) order, all groups in one sequence, by group first.  Entries named in ``held`` (entity_id, name)
     stay as they are though the snapshot lacks them.
     """
     target = main_list(list_entries)
-    in_group, passing = scope(target, "group_id", group)
+    if group is None:
+        in_group, passing = target.where("group_id is not null"), target.where("group_id is null")
+        require_snapshot(snapshot_rows, allow_empty)
+        source = for_every_group(snapshot_rows.select(*SNAPSHOT_COLUMNS), target)
+    else:
+        in_group, passing = scope(target, "group_id", group)
+        source = snapshot_rows.select(*SNAPSHOT_COLUMNS)
     spec = main_spec(clock, group)
     base = F.coalesce(target.select(F.max("ent_num")).scalar(), F.lit(0))
     # The diff is written once: inserts are numbered from it and every other
     # row passes through; state and log are projections over written tables.
-    diff = diff_snapshot(in_group.select(*MAIN_COLUMNS), snapshot_rows.select(*SNAPSHOT_COLUMNS), spec)
+    diff = diff_snapshot(in_group.select(*MAIN_COLUMNS), source, spec)
     diff = materialize(diff if held is None else hold_entries(diff, held), "main_diff")
-    require_snapshot(diff.where(F.col("in_source")), allow_empty)
-    numbered = number_inserts(diff, base)
+    if group is not None:
+        require_snapshot(diff.where(F.col("in_source")), allow_empty)
+    numbered = number_inserts(diff, base, order=spec.new_id_order)
     changes = change_frame(numbered, spec)
     state = changes.select("after.*").unionByName(passing.select(*MAIN_COLUMNS))
     log = log_rows(changes, [(c, c) if isinstance(c, str) else c for c in MAIN_LOG_COLUMNS]

@@ -27,9 +27,11 @@ class Snapshot:
 
     @property
     def set_aside(self) -> DataFrame:
-        """``entity_id`` and ``name`` of all rows that are not synced because they are malformed."""
-        keys = self.quarantine.select("entity_id", "name")
-        return keys if self.rejected is None else keys.unionByName(self.rejected.select("entity_id", "name"))
+        """``entity_id``, ``name`` and ``reason`` of all rows that are not synced because they are malformed."""
+        keys = self.quarantine.select("entity_id", "name", "reason")
+        if self.rejected is None:
+            return keys
+        return keys.unionByName(self.rejected.select("entity_id", "name", F.lit("wide_address").alias("reason")))
 
 
 def tag_name_rows(name_rows: DataFrame) -> tuple[DataFrame, DataFrame]:

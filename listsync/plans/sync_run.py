@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listsync import config
-from listsync.operators.merge import MalformedFeedError
+from listsync.operators.merge import MalformedFeedError, held_entries
+from listsync.plans.list_history import newest_two
 from listsync.plans.main_flow import MAIN_COLUMNS, main_snapshot, sync_main
 from listsync.plans.ownership_flow import OWNERSHIP_COLUMNS, ownership_snapshot, sync_ownership
 from listsync.plans.snapshot import RunClock
 from listsync.session import fresh_dir
 from listsync.sources.store import ListStore
-from listsync.sources.tables import LIST_ENTRIES, Tables
+from listsync.sources.tables import LIST_ENTRIES, LIST_VERSIONS, Tables
 
 LISTS = ("main", "ownership")
 
@@ -34,9 +35,9 @@ def _schema_of(columns) -> T.StructType:
     return T.StructType([T.StructField(c, kinds[c]) for c in columns])
 
 
-def run_identity(clock: RunClock, lists=LISTS, group: int = config.MAIN_GROUP) -> str:
+def run_identity(clock: RunClock, lists=LISTS, group: int | None = config.MAIN_GROUP) -> str:
     """Run id: the clock with what is synced, so other lists or groups at the same time are runs of their own."""
-    synced = [f"{name}{group}" if name == "main" else name for name in lists]
+    synced = [f"main{'-all' if group is None else group}" if name == "main" else name for name in lists]
     return "-".join([clock.run_id, *synced])
 
 
@@ -50,11 +51,13 @@ def continue_published(tables: Tables, store: ListStore) -> Tables:
     return tables.with_table("list_entries", entries)
 
 
-def run_sync(tables: Tables, store: ListStore, clock: RunClock = RunClock(), group: int = config.MAIN_GROUP,
+def run_sync(tables: Tables, store: ListStore, clock: RunClock = RunClock(), group: int | None = config.MAIN_GROUP,
              lists=LISTS, allow_empty: bool = False, on_conflict: str = "fail", on_malformed: str = "fail",
              after_write: Callable[[str], None] | None = None) -> str:
     """Run one sync and publish it; returns the run id.
 
+    ``group`` None syncs every group of the main list in the same run.
+
     A run id (see ``run_identity``) that is already published is not run again,
     so repeating a finished run changes nothing.  ``continue_published`` gives
     the tables to start from the lists of earlier runs.  Quarantined and rejected snapshot rows are
@@ -65,7 +68,7 @@ def run_sync(tables: Tables, store: ListStore, clock: RunClock = RunClock(), gro
     Feed rows that do not fit the lists (no name, no date, too wide) are never
     synced.  ``on_malformed`` says what becomes of them: "fail" stops the run
     with :class:`MalformedFeedError`, "hold" leaves their list entries
-    unchanged, "delete" treats those entries as gone from the feed.  ``after_write`` is called with each
+    unchanged and writes them with the reason as the run's ``main_held`` and ``ownership_held`` tables, "delete" treats those entries as gone from the feed.  ``after_write`` is called with each
     table name once that table is written (for progress reporting).
     """
     if on_malformed not in ("fail", "hold", "delete"):
@@ -104,13 +107,15 @@ def run_sync(tables: Tables, store: ListStore, clock: RunClock = RunClock(), gro
         store.write(result.log, f"{name}_log", run_id, attempt)
         if after_write:
             after_write(f"{name}_log")
+        if held[name] is not None:
+            store.write(held_entries(result.diff), f"{name}_held", run_id, attempt)
         if result.conflicts is not None and on_conflict == "reduce":
             store.write(result.conflicts, f"{name}_conflicts", run_id, attempt)
     store.publish(run_id, attempt)
     return run_id
 
 
-def restart_sync(tables: Tables, store: ListStore, clock: RunClock = RunClock(), group: int = config.MAIN_GROUP,
+def restart_sync(tables: Tables, store: ListStore, clock: RunClock = RunClock(), group: int | None = config.MAIN_GROUP,
                  lists=LISTS, allow_empty: bool = False, on_conflict: str = "fail",
                  on_malformed: str = "fail") -> str | None:
     """Finish the stopped run of ``clock`` if the store holds one; returns its run id.
@@ -184,6 +189,29 @@ def ownership_change_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published_log(store, "ownership", run_id).drop("run_id", "attempt")
 
 
+def main_sync_all_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main list after one published sync of all its groups."""
+    store = ListStore(spark, fresh_dir(spark, "main_sync_all_groups"))
+    run_id = run_sync(Tables(spark, tables_dir), store, group=None, lists=("main",), on_malformed="delete")
+    return published_list(store, "main", run_id)
+
+
+def published_version(tables: Tables) -> Tables:
+    """``tables`` with the lists as the newest published run in ``sync_runs`` wrote them."""
+    newest, _ = newest_two(tables.sync_runs)
+    version = tables.list_versions.where(F.col("run_id") == F.lit(newest)).drop("run_id")
+    return tables.with_table("list_entries", version)
+
+
+def continue_published_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both lists after a sync that starts from the newest published version and holds malformed parties."""
+    store = ListStore(spark, fresh_dir(spark, "continue_published_lists"))
+    run_id = run_sync(published_version(Tables(spark, tables_dir)), store, on_conflict="reduce", on_malformed="hold")
+    columns = [c for c in LIST_VERSIONS.fieldNames() if c != "run_id"]
+    both = [published_list(store, name, run_id).withColumn("list_name", F.lit(name)) for name in LISTS]
+    return both[0].unionByName(both[1], allowMissingColumns=True).select(*columns)
+
+
 def sync_all_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both syncs in one published run; rows per list and action code."""
     store, _ = _run(spark, tables_dir, "sync_all_lists", LISTS)

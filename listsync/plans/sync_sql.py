@@ -220,3 +220,45 @@ SYNC_ALL_LISTS_SQL = f"""WITH {MAIN_SYNC_CTES},{OWNERSHIP_SYNC_CTES[OWNERSHIP_SY
 SELECT 'main' AS list_name, action_cd, count(*) AS rows FROM main_log GROUP BY 1, 2
 UNION ALL
 SELECT 'ownership' AS list_name, action_cd, count(*) AS rows FROM own_log GROUP BY 1, 2"""
+
+
+def _every_group(ctes: str) -> str:
+    """The sync of group 1 turned into one of each group: snapshot rows are matched and inserted within groups."""
+    groups = "(SELECT DISTINCT group_id AS s_group FROM list_entries WHERE list_name = 'main' AND group_id IS NOT NULL)"
+    for one, every in (("AND group_id = 1)", "AND group_id IS NOT NULL)"),
+                       ("gender AS s_gender FROM snapshot)", f"gender AS s_gender, s_group FROM snapshot, {groups})"),
+                       ("AND t.remark = CAST", "AND t.group_id = s.s_group AND t.remark = CAST"),
+                       ("ORDER BY s_entity_id", "ORDER BY s_group, s_entity_id"), ("CAST(1 AS BIGINT)", "s_group"),
+                       ("(group_id IS NULL OR group_id <> 1)", "group_id IS NULL")):
+        assert one in ctes
+        ctes = ctes.replace(one, every)
+    return ctes
+
+
+MAIN_SYNC_ALL_GROUPS_SQL = f"WITH {_every_group(MAIN_SYNC_CTES)} SELECT * FROM main_state"
+
+
+def _holding(ctes: str, selected: str, synced: str) -> str:
+    """A sync that deletes no entry whose name the feed selects, though it isn't synced."""
+    gone = "WHEN in_t AND NOT in_s AND d_ind = 'N'"
+    assert gone in ctes
+    return ctes.replace(gone, f"""{gone} AND NOT coalesce(rtrim(spec_name) || chr(1) || remark IN (
+    SELECT rtrim(name) || chr(1) || entity_id FROM {selected} WHERE name IS NOT NULL
+    EXCEPT SELECT name || chr(1) || entity_id FROM {synced}), false)""")
+
+
+_OWNED_NAMES = "(SELECT * FROM non_osn WHERE entity_id IN (SELECT entity_id FROM owned))"
+
+CONTINUE_PUBLISHED_LISTS_SQL = f"""WITH list_entries AS (
+  SELECT * EXCLUDE (run_id) FROM list_versions
+  WHERE run_id = (SELECT max(run_id) FROM sync_runs WHERE published_at IS NOT NULL)),
+{_holding(MAIN_SYNC_CTES, 'sel', 'snapshot')},
+{_holding(OWNERSHIP_SYNC_CTES, _OWNED_NAMES, 'osnap')},
+both_lists AS (
+  SELECT 'main' AS list_name, *, NULL AS iss_by FROM main_state
+  UNION ALL BY NAME SELECT 'ownership' AS list_name, *, NULL AS gender FROM own_state)
+SELECT list_name, ent_num, group_id, spec_name, remark, updated_date, d_ind, tax_id, tax_id_cd, ident, ident_o, id_num,
+       dob, address, state, country, source, enter_flag, gender, iss_by, cre_user_id, approved_by, del_user_id,
+       approve_del_user_id, cre_date, approved_date, del_date, approve_del_date, cre_date_utc, approved_date_utc,
+       del_date_utc, approve_del_date_utc, updated_date_utc
+FROM both_lists"""

@@ -50,6 +50,15 @@ SCREEN_RESULTS = _schema(("log_id", _L), ("transaction_ref", _S), ("original_mes
                          ("hit_result", _S), ("detected_name", _S), ("rule_id", _L), ("rule_name", _S),
                          ("manual_action", _S), ("screened_at", _TS))
 
+# Runs of the sync (unpublished ones were stopped), the lists as each run wrote them, and its change log.
+SYNC_RUNS = _schema(("run_id", _L), ("run_ts", _TS), ("published_at", _TS))
+LIST_VERSIONS = _schema(("run_id", _L), LIST_COLUMNS[1], LIST_COLUMNS[0], *LIST_COLUMNS[2:])
+LIST_LOGS = _schema(("run_id", _L), ("list_name", _S), ("ent_num", _L), ("group_id", _L), ("spec_name", _S),
+                    ("remark", _S), ("updated_date", _S), ("d_ind", _S), ("ident", _S), ("id_num", _S), ("dob", _S),
+                    ("address", _S), ("state", _S), ("country", _S), ("enter_flag", _S), ("gender", _S),
+                    ("cre_user_id", _S), ("del_user_id", _S), ("del_date", _TS), ("action_cd", _S), ("action_dt", _TS))
+FEED_SNAPSHOTS = _schema(("snapshot_date", _S), *((f.name, f.dataType) for f in FEED_NAMES.fields))
+
 SCHEMAS: dict[str, T.StructType] = {
     "feed_names": FEED_NAMES,
     "feed_entities": FEED_ENTITIES,
@@ -63,6 +72,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "list_entries": LIST_ENTRIES,
     "pay_messages": PAY_MESSAGES,
     "screen_results": SCREEN_RESULTS,
+    "sync_runs": SYNC_RUNS,
+    "list_versions": LIST_VERSIONS,
+    "list_logs": LIST_LOGS,
+    "feed_snapshots": FEED_SNAPSHOTS,
 }
 
 
