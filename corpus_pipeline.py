@@ -28,17 +28,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One row of each near-duplicate class, also where rows repeat a doc_id or have none."""
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
-    classes = near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text"))
-    gone = classes.where(~F.col("kept")).select(F.col("doc_id").alias("_row"))
-    return rows.join(gone, "_row", "left_anti").select(*docs.columns)
+    """One row of each near-duplicate class, also where rows repeat a doc_id or have none.
+
+    That of the least doc_id stays, one without a doc_id only if no other has
+    one; equal ids go by a hash of the whole row, so the choice doesn't depend
+    on how rows are stored.  Null and empty texts are no duplicates and stay.
+    """
+    rows = materialize(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place")), "numbered_documents")
+    classes = near_duplicate_classes(rows.select(F.col("place").alias("doc_id"), "row.text"))
+    order = F.struct(F.col("row.doc_id").isNull().alias("nameless"), "row.doc_id", F.xxhash64("row").alias("content"), "place")
+    first = (rows.select("place", order.alias("order"))
+                 .join(classes.select(F.col("doc_id").alias("place"), "component_id"), "place")
+                 .groupBy("component_id").agg(F.min("order").alias("order")).select("order.place"))
+    return rows.join(first, "place", "left_semi").select("row.*")
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document as often as the mix of its source takes it."""
-    mixed = mix_documents(docs).where("mix_copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(*docs.columns)
+    mixed = mix_documents(docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")).where("mix_copies > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listsync.operators.graph import connected_components
 from listsync.session import materialize
 
 
+def thinned_links(links: DataFrame) -> DataFrame:
+    """Fewer pairs ``a``, ``b`` that connect the same ids: each ``b`` and its partners are linked with the least partner.
+
+    Where many ids share the same partners, as in a large group of copies, about one pair per id is left.
+    """
+    least = F.min("a").over(Window.partitionBy("b"))
+    ends = F.explode(F.array("a", "b")).alias("b")
+    return links.select("a", "b", least.alias("least")).select(F.col("least").alias("a"), ends).where("a <> b").distinct()
+
+
 def linked_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the least id reachable) of every id in the pairs ``a``, ``b``.
 

@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listsync.llm.components import linked_components
+from listsync.llm.components import linked_components, thinned_links
 from listsync.llm.corpus import read_corpus
 from listsync.session import materialize
 
@@ -41,6 +41,7 @@ REGISTERS = BANDS * ROWS
 BASE, RATE, TOP = 1.1, 20.0, 255  # registers are floor(1 - log_BASE(hash)), hashes exponential with RATE, within 0..TOP
 COMMON = 50  # shingles of more documents than this are common; the value affects speed only
 SIZE_STEP = 1.1  # ratio between classes of set sizes
+CHARACTERS = 1_000_000  # of the texts sketched at a time
 MARGIN = 0.15  # five standard errors of the similarity estimated from the registers
 
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -127,12 +128,17 @@ def likely_similarity(a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b
     return np.take_along_axis(grid, fit.argmax(axis=1)[:, None], axis=1)[:, 0]
 
 
+def _parts(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """``batch`` in parts of about CHARACTERS at most, so long texts don't take more memory than short ones."""
+    part = batch.text.str.len().fillna(0).cumsum() // CHARACTERS
+    yield from (rows for _, rows in batch.groupby(part.to_numpy()))
+
+
 def document_sketches(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, content (a 128-bit digest of the set) and registers."""
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch[start:start + 1000]
+            for part in _parts(batch):
                 sets = shingle_sets(list(part.text))
                 digest = [np.array([s.sum(), mix(s ^ _STEP).sum()], np.uint64).tobytes() for s in sets]
                 yield pd.DataFrame({"doc_id": part.doc_id, "n_shingles": [len(s) for s in sets], "content": digest,
@@ -146,8 +152,7 @@ def document_sets(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id and shingles, its full set of hashes."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch[start:start + 1000]
+            for part in _parts(batch):
                 yield pd.DataFrame({"id": part.doc_id,
                                     "shingles": [s.view(np.int64) for s in shingle_sets(list(part.text))]})
 
@@ -258,7 +263,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     stars = shared.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     stars = materialize(_likely(stars, classes, similarity), "near_duplicate_candidates")
     links = _verified(stars, _sets_of(stars.select(F.explode(F.array("a", "b")).alias("id")), docs), similarity)
-    found = linked_components(links)
+    found = linked_components(materialize(thinned_links(links), "near_duplicate_links"))
 
     # A pair across components has a member outside the component of its bucket's first document, which is done with.
     placed = (shared.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -274,9 +279,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
                          "near_duplicate_candidates")
     ids = across.select(F.explode(F.array("a", "b")).alias("id"))
     more = _verified(across, sets.join(ids, "id", "left_semi"), similarity)
-    components = linked_components(materialize(links.unionByName(more), "near_duplicate_links"))
 
-    labels = classes.join(components, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
+    # These pairs link whole components, so only the components are joined, not their documents again.
+    of = lambda x: found.select(F.col("id").alias(x), F.col("component").alias(f"c{x}"))
+    met = (more.join(of("a"), "a", "left").join(of("b"), "b", "left")
+               .select(F.coalesce("ca", "a").alias("x"), F.coalesce("cb", "b").alias("y")).where("x <> y")
+               .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    joined = linked_components(materialize(met, "near_duplicate_components"))
+    labels = (classes.join(found, "id", "left").select("content", F.coalesce("component", "id").alias("found"))
+                     .join(joined.select(F.col("id").alias("found"), "component"), "found", "left")
+                     .select("content", F.coalesce("component", "found").alias("component")))
     return (sketched.join(labels, "content", "left")
                     .withColumn("component_id", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(),
                                                        F.col("component")).otherwise(F.col("doc_id")))

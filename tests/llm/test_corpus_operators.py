@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from listsync.llm.mixing import mix_documents, mix_sources, route_words, source_targets
+from listsync.llm.components import thinned_links
 from listsync.llm.near_duplicates import near_duplicate_classes, shingle_sets, sketches
 from listsync.llm.near_vectors import near_vector_classes
 from listsync.llm.nearest_vectors import nearest_vectors
@@ -233,3 +234,28 @@ def test_pipeline_stages_hand_documents_on(spark, tmp_path):
         if name == "near duplicates":
             assert ids == set(range(60)) | {61, 62}
     assert corpus_pipeline.run(spark, str(tmp_path)).where("size > 0").count() >= 30
+
+
+def test_links_of_a_group_are_thinned_to_about_one_a_member(spark):
+    """Each member was linked with several others; all stay connected."""
+    rng = random.Random(2)
+    for n in (100, 400):
+        links = {(rng.randrange(min(i, 30)), i) for i in range(1, n) for _ in range(8)}
+        thin = [tuple(r) for r in thinned_links(spark.createDataFrame(sorted(links), "a long, b long")).collect()]
+        assert least_reachable(range(n), thin) == least_reachable(range(n), links)
+        assert len(thin) < n + 300 < len(links) or n == 100
+
+
+def test_the_same_copy_stays_however_rows_are_stored(spark):
+    """Columns whose names the stages might use themselves come through."""
+    copy = " ".join(f"word{i}" for i in range(40))
+    rows = [(None, copy, "web", 1, "a"), (9, copy, "web", 2, "b"), (3, copy, "books", 3, "c"), (3, copy, "books", 4, "d"),
+            (5, None, None, 5, "e"), (6, "", "web", 6, "f"), (7, "quite another text", "web", 7, "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_note int, _row string")
+    kept = [sorted(map(str, corpus_pipeline.drop_near_duplicates(spark, part, "").collect()))
+            for part in (docs.coalesce(1), docs.orderBy(F.desc("mix_note")).repartition(4))]
+    assert kept[0] == kept[1] and len(kept[0]) == 4 and "doc_id=3" in kept[0][0]
+    mixed = corpus_pipeline.mix_to_targets(spark, docs, "")
+    assert mixed.columns == docs.columns and mixed.count() > 0
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        assert stage(spark, docs.limit(0), "").count() == 0
