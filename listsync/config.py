@@ -46,6 +46,10 @@ CITY_WIDTH = 100
 COUNTRY_WIDTH = 100
 IDENT_NUMBER_WIDTH = 44
 
+# Widths of all columns that the candidates of a list are staged in.  An ownership candidate's address is its reference.
+STAGING_WIDTHS = {"name": NAME_WIDTH, "updated_date": 8, "address": ADDRESS_WIDTH, "city": 200, "country": 100,
+                  "ident_type": 2, "ident_number": IDENT_NUMBER_WIDTH, "dob": 8, "gender": 7}
+
 # Settings lookups in sys_params.
 MASK_MODULE, MASK_KEY = "WL", "ALT_STR_MASK"
 IDENT_MODULE, IDENT_KEY = "IDENT", "OTHER_METHOD"

@@ -58,7 +58,7 @@ def entity_details(entities: DataFrame, tables: Tables, code: Column) -> DataFra
     """Details of the given entities (one row each, NULL where a detail is missing)."""
     addr = first_live_address(tables.feed_addresses).select("entity_id", "address", "city", "country")
     ident = first_live_ident(tables.feed_idents, code).select("entity_id", "ident_type", "ident_number")
-    dob = entity_birth_date(tables.feed_dates).select("entity_id", "dob")
+    dob = entity_birth_date(tables.feed_dates).select("entity_id", "dob", F.col("kind").alias("dob_kind"))
     gender = entity_gender(tables.feed_entities)
     out = entities
     for detail in (addr, ident, dob, gender):

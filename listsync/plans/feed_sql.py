@@ -193,3 +193,29 @@ reach(src, dst) AS (
   UNION
   SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src)
 SELECT src AS entity_id, min(dst) AS cluster_id, count(DISTINCT dst) AS size FROM reach GROUP BY src"""
+
+
+# Candidates of both lists with the values they would be staged with, names not checked yet.
+_STAGED_CTES = f"""{MAIN_SNAPSHOT_CTES},{OWNERSHIP_SNAPSHOT_CTES},
+staged AS (
+  SELECT 'main' AS list_name, g.*, a.address, a.city, a.country, i.ident_type, i.ident_number, b.dob, ge.gender, b.kind
+  FROM (SELECT entity_id, rtrim(name) AS name, max(updated_date) AS updated_date FROM sel GROUP BY 1, 2) g
+  LEFT JOIN addr a USING (entity_id) LEFT JOIN ident i USING (entity_id) LEFT JOIN birth b USING (entity_id)
+  LEFT JOIN gender ge USING (entity_id)
+  UNION ALL
+  SELECT 'ownership', g.*, r.reference, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+  FROM (SELECT entity_id, rtrim(name) AS name, max(updated_date) AS updated_date
+        FROM non_osn WHERE entity_id IN (SELECT entity_id FROM owned) GROUP BY 1, 2) g
+  LEFT JOIN refstr r USING (entity_id))"""
+
+_WIDTHS = {"name": 350, "updated_date": 8, "address": 400, "city": 200, "country": 100, "ident_type": 2,
+           "ident_number": 44, "dob": 8, "gender": 7}
+
+STAGING_LOAD_REPORT_SQL = f"WITH {_STAGED_CTES}" + " UNION ALL ".join([
+    *[f"""
+SELECT list_name, entity_id, name, '{c}' AS column_name, 'too_long' AS reason, CAST(length(rtrim({c})) AS INTEGER) AS length
+FROM staged WHERE length(rtrim({c})) > {n}""" for c, n in _WIDTHS.items()],
+    *[f"""
+SELECT list_name, entity_id, name, '{c}', 'missing', NULL FROM staged WHERE {c} IS NULL""" for c in ("name", "updated_date")],
+    """
+SELECT list_name, entity_id, name, 'dob', 'invalid', NULL FROM staged WHERE kind = 'invalid'"""])

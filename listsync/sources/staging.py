@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listsync import config
@@ -30,6 +30,30 @@ def split_valid(df: DataFrame, reason) -> tuple[DataFrame, DataFrame]:
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
+def value_faults(schema, required=(), widths: dict | None = None, unreadable: dict | None = None) -> Column:
+    """The values of a row that don't fit a declared shape: an array of column_name, reason and length.
+
+    Reasons are "missing" (NULL in a ``required`` column), "too_long" (text over
+    its ``widths`` entry, trailing spaces not counted; ``length`` has its
+    characters) and "invalid" (a value that doesn't convert to the declared
+    type, or for which the condition in ``unreadable`` holds).
+    """
+    widths, unreadable = widths or {}, unreadable or {}
+    fault = lambda name, reason, length=F.lit(None).cast("int"): F.struct(
+        F.lit(name).alias("column_name"), F.lit(reason).alias("reason"), length.alias("length"))
+    faults = []
+    for field in schema.fields:
+        value = F.col(field.name)
+        lost = unreadable.get(field.name, value.isNotNull() & value.try_cast(field.dataType).isNull())
+        test = F.when(lost, fault(field.name, "invalid"))
+        if field.name in required:
+            test = test.when(value.isNull(), fault(field.name, "missing"))
+        if field.name in widths:
+            test = test.when(text_length(value) > widths[field.name], fault(field.name, "too_long", text_length(value)))
+        faults.append(test)
+    return F.array_compact(F.array(*faults))
+
+
 def conform_schema(df: DataFrame, schema, not_null=(), widths: dict | None = None) -> tuple[DataFrame, DataFrame]:
     """Load rows into a declared shape; returns ``(valid, rejected)``.
 

@@ -14,7 +14,8 @@ from listsync.sources.tables import SCHEMAS, table_path
 
 PLAN_MODULES = ("plans.feed_details", "plans.main_flow", "plans.ownership_flow", "plans.sync_run", "plans.investigation",
                 "plans.list_reports", "plans.feed_reports", "plans.screening_reports", "plans.message_jobs", "streaming.jobs",
-                "plans.classifier", "plans.name_matching", "plans.list_history", "plans.party_screening")
+                "plans.classifier", "plans.name_matching", "plans.list_history", "plans.party_screening",
+                "plans.staging_load")
 
 def data_dir(scale: str) -> str:
     """Folder of one scale (``sf0.001``, ``odd``, ...) under TEST_DATA_DIR."""
