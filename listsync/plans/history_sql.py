@@ -143,3 +143,19 @@ listed AS (SELECT DISTINCT lower(trim(spec_name)) AS listed_name FROM n WHERE d_
 SELECT id, party_role, listed_name, party_name, similarity, created_date
 FROM parties JOIN similar_names USING (party_name)
 WHERE created_date < (SELECT run_ts FROM sync_runs WHERE run_id = (SELECT run_id FROM newer))"""
+
+DELISTED_NAME_HITS_SQL = """
+WITH runs AS (SELECT run_id, published_at FROM sync_runs WHERE published_at IS NOT NULL),
+listed AS (SELECT DISTINCT run_id, lower(trim(spec_name)) AS name FROM list_versions JOIN runs USING (run_id)
+           WHERE d_ind = 'N' AND trim(spec_name) <> ''),
+placed AS (
+  SELECT * EXCLUDE (detected_name), lower(trim(detected_name)) AS detected_name,
+         (SELECT max(run_id) FROM runs WHERE published_at <= screened_at) AS run_id
+  FROM screen_results),
+past AS (SELECT p.*, (SELECT max(l.run_id) FROM listed l WHERE l.name = p.detected_name AND l.run_id < p.run_id) AS last_run
+         FROM placed p)
+SELECT log_id, transaction_ref, original_message_id, detected_name, hit_result, manual_action, screened_at, run_id, last_run,
+       (SELECT arg_min(published_at, run_id) FROM runs r WHERE r.run_id > past.last_run) AS delisted_at
+FROM past
+WHERE last_run IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM listed l WHERE l.name = past.detected_name AND l.run_id = past.run_id)"""

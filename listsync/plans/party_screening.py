@@ -71,13 +71,15 @@ def party_hits_by_rule(messages: DataFrame, results: DataFrame, list_entries: Da
     return results.select("rule_id").distinct().join(counts, "rule_id", "left").na.fill(0)
 
 
+def _known(runs: list[PublishedRun]) -> Column:
+    """The few published runs as an array of run_id and published_at."""
+    known = F.array(*[F.struct(F.lit(r.run_id), F.lit(str(r.published_at)).cast("timestamp_ntz")) for r in runs])
+    return known.cast("array<struct<run_id:bigint,published_at:timestamp_ntz>>")
+
+
 def run_in_force(at: Column, runs: list[PublishedRun]) -> Column:
     """The newest of the runs published by the time ``at``; NULL before the first."""
-    if not runs:
-        return F.lit(None).cast("long")
-    known = F.array(*[F.struct(F.lit(r.run_id).cast("long").alias("run_id"),
-                               F.lit(str(r.published_at)).cast("timestamp_ntz").alias("published_at")) for r in runs])
-    return F.array_max(F.transform(F.filter(known, lambda r: r["published_at"] <= at), lambda r: r["run_id"]))
+    return F.array_max(F.filter(_known(runs), lambda r: r["published_at"] <= at))["run_id"]
 
 
 def missed_list_hits(messages: DataFrame, results: DataFrame, sync_runs: DataFrame, list_versions: DataFrame) -> DataFrame:
@@ -117,6 +119,27 @@ def lookback_screening(messages: DataFrame, sync_runs: DataFrame, list_versions:
         "id", "party_role", "listed_name", "party_name", "similarity", "created_date")
 
 
+def delisted_name_hits(results: DataFrame, sync_runs: DataFrame, list_versions: DataFrame) -> DataFrame:
+    """Screening results on names that had left the lists when they were screened.
+
+    The run in force for a result doesn't list its detected name, but an earlier
+    published run does, in any list and group.  ``last_run`` is the newest such
+    run, ``delisted_at`` when the run after it was published.
+    """
+    runs = published_runs(sync_runs)
+    names = listed_names(list_versions.where(F.col("run_id").isin([r.run_id for r in runs])), "run_id")
+    # One row per name, with at most as many runs as there are.
+    names = names.groupBy("listed_name").agg(F.collect_set("run_id").alias("listing"))
+    found = (results.withColumns({"detected_name": normalised("detected_name"), "run_id": run_in_force(F.col("screened_at"), runs)})
+                    .join(names, F.col("detected_name") == F.col("listed_name"))
+                    .where(~F.array_contains("listing", F.col("run_id")))
+                    .withColumn("last_run", F.array_max(F.filter("listing", lambda r: r < F.col("run_id")))))
+    following = F.array_min(F.filter(_known(runs), lambda r: r["run_id"] > F.col("last_run")))
+    return found.where("last_run is not null").select(
+        "log_id", "transaction_ref", "original_message_id", "detected_name", "hit_result", "manual_action", "screened_at",
+        "run_id", "last_run", following["published_at"].alias("delisted_at"))
+
+
 # -- jobs over a table folder ------------------------------------------------
 
 def screening_party_hits_by_rule_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,3 +155,8 @@ def missed_list_hits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lookback_screening_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return lookback_screening(t.pay_messages, t.sync_runs, t.list_versions)
+
+
+def delisted_name_hits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return delisted_name_hits(t.screen_results, t.sync_runs, t.list_versions)

@@ -6,7 +6,7 @@ from builders import list_row
 from compare import data_dir
 from listsync.plans.list_history import (feed_snapshot_delta, list_version_diff, listing_history, log_replay_check,
                                          newest_two)
-from listsync.plans.party_screening import lookback_screening, missed_list_hits, party_hits_by_rule
+from listsync.plans.party_screening import delisted_name_hits, lookback_screening, missed_list_hits, party_hits_by_rule
 from listsync.sources.tables import (FEED_SNAPSHOTS, LIST_ENTRIES, LIST_LOGS, LIST_VERSIONS, PAY_MESSAGES, SCREEN_RESULTS,
                                      SYNC_RUNS, Tables)
 
@@ -128,3 +128,17 @@ def test_payments_meet_the_lists_in_force(spark):
     assert [tuple(r) for r in party_hits_by_rule(messages, results, listed.where("run_id = 1")).collect()] == [(7, 2, 1, 1, 1, 1)]
     assert lookback_screening(messages, runs(spark, False), listed).count() == 0
     assert missed_list_hits(messages, results, runs(spark, False), listed).count() == 0
+
+
+def test_results_on_names_that_left_the_lists(spark):
+    """Made-up names: one leaves in run 2, one moves to another group, one is back in run 4; run 3 was stopped."""
+    listed = versions(spark, [(1, 1, 1, "Left", "1", None, "N"), (1, 2, 1, "Moved", "2", None, "N"), (2, 2, 5, "moved ", "2", None, "N"),
+                              (1, 3, 1, "Back", "3", None, "N"), (4, 3, 1, "Back", "3", None, "N"), (3, 1, 1, "Left", "1", None, "N"),
+                              (4, 2, 5, "Moved", "2", None, "N")])
+    result = lambda i, name, at: (i, None, None, "True", name, 7, "rule", None, day(at))
+    results = spark.createDataFrame([result(1, " LEFT", 1), result(2, "Left", 2), result(3, "left", 9), result(4, "Moved", 9),
+                                     result(5, "Back", 3), result(6, "Back", 4), result(7, None, 9), result(8, "Never", 9)], SCREEN_RESULTS)
+    found = delisted_name_hits(results, runs(spark, True, True, False, True), listed).collect()
+    assert sorted((r.log_id, r.detected_name, r.run_id, r.last_run, r.delisted_at) for r in found) == [
+        (2, "left", 2, 1, day(2)), (3, "left", 4, 1, day(2)), (5, "back", 2, 1, day(2))]
+    assert delisted_name_hits(results, runs(spark, False), listed).count() == 0
