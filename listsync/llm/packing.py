@@ -1,14 +1,16 @@
 """Packing documents into training sequences of several permitted lengths.
 
-Best fit: a piece of text goes into the open sequence that it fills best.  If
-none has room, a sequence of the length that costs least for what is still to
-be placed is opened.  At the end every sequence shrinks to the shortest
-permitted length that holds its contents.
+The longest piece still to be placed opens a sequence.  For every permitted
+length it is tried how the pieces still to come would fill it, each time by the
+piece that fits best; the length that then costs least per token is opened.  So
+a longer sequence is chosen where it fills so much better that this outweighs
+its cost.  At the end every sequence shrinks to the shortest permitted length
+that holds its contents.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left
 from collections.abc import Sequence
 
 import pandas as pd
@@ -29,34 +31,85 @@ def sequence_cost(length: int) -> float:
     return FIXED_COST + length + SQUARE_COST * length ** 2
 
 
+class PiecesLeft:
+    """The sizes still to be placed, with the greatest size up to any bound found in nearly constant time."""
+
+    def __init__(self, sizes: Sequence[int]):
+        self.counts = [0] * (max(sizes, default=0) + 1)
+        for size in sizes:
+            self.counts[size] += 1
+        # A size that is used up points to a smaller one; 0 ends the search.
+        self.below = [n if count else n - 1 for n, count in enumerate(self.counts)]
+        self.below[0] = 0
+
+    def greatest(self, bound: int) -> int:
+        """The greatest size left that is no more than ``bound``; 0 if none is."""
+        at = min(bound, len(self.below) - 1)
+        while self.below[at] != at:
+            self.below[at] = self.below[self.below[at]]
+            at = self.below[at]
+        return at
+
+    def filling(self, length: int) -> list[tuple[int, int]]:
+        """(size, number) of the pieces that fill a sequence, the greatest that fits first."""
+        found, room = [], length
+        size = self.greatest(room)
+        while size:
+            number = min(self.counts[size], room // size)
+            found.append((size, number))
+            room -= size * number
+            size = self.greatest(min(room, size - 1))
+        return found
+
+    def take(self, filling: list[tuple[int, int]]) -> None:
+        for size, number in filling:
+            self.counts[size] -= number
+            if not self.counts[size]:
+                self.below[size] = size - 1
+
+
+def fill_sequences(sizes: Sequence[int], lengths: Sequence[int], joint: bool) -> tuple[float, list[list[tuple[int, int]]]]:
+    """Total cost and the (size, number) of pieces in each sequence.
+
+    ``joint``: weigh all lengths for each sequence; else open the shortest that
+    holds its first piece.
+    """
+    left, total, sequences = PiecesLeft(sizes), 0.0, []
+    while first := left.greatest(lengths[-1]):
+        best = None
+        for length in lengths[bisect_left(lengths, first):]:
+            filling = left.filling(length)
+            used = sum(size * number for size, number in filling)
+            cost = sequence_cost(lengths[bisect_left(lengths, used)])
+            if best is None or cost / used < best[0]:
+                best = cost / used, cost, filling
+            if not joint:
+                break
+        total += best[1]
+        sequences.append(best[2])
+        left.take(best[2])
+    return total, sequences
+
+
 def pack_pieces(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS) -> tuple[list[int], list[int], list[int]]:
     """For pieces in descending size: the sequence and offset of each, and the length of each sequence.
 
-    No piece may be longer than the greatest of the ``lengths``.
+    No piece may be longer than the greatest of the ``lengths``.  The result
+    never costs more than opening the shortest length that fits each time.
     """
     lengths = sorted(lengths)
-    left = sum(sizes)
-    room: list[tuple[int, int]] = []  # free length and number of each open sequence, ascending
-    used: list[int] = []
-    opened: list[int] = []
-    sequences, offsets = [], []
-    for size in sizes:
-        at = bisect_left(room, (size, -1))
-        if at < len(room):
-            free, number = room.pop(at)
-        else:
-            number = len(used)
-            # A sequence can hold no more than what is left to place.
-            free = min((n for n in lengths if n >= size), key=lambda n: (sequence_cost(n) / min(n, left), n))
-            used.append(0)
-            opened.append(free)
-        sequences.append(number)
-        offsets.append(used[number])
-        used[number] += size
-        left -= size
-        if free > size:
-            insort(room, (free - size, number))
-    return sequences, offsets, [lengths[bisect_left(lengths, n)] for n in used]
+    _, filled = min((fill_sequences(sizes, lengths, joint) for joint in (True, False)), key=lambda plan: plan[0])
+    following = {size: at for at, size in reversed(list(enumerate(sizes)))}
+    sequences, offsets, found = [0] * len(sizes), [0] * len(sizes), []
+    for number, filling in enumerate(filled):
+        used = 0
+        for size, pieces in filling:
+            for at in range(following[size], following[size] + pieces):
+                sequences[at], offsets[at] = number, used
+                used += size
+            following[size] += pieces
+        found.append(lengths[bisect_left(lengths, used)])
+    return sequences, offsets, found
 
 
 def pack_documents(docs: DataFrame, length: Column, lengths: Sequence[int] = LENGTHS, shard: int = SHARD) -> DataFrame:

@@ -13,7 +13,7 @@ from listsync.llm.components import thinned_links
 from listsync.llm.near_duplicates import near_duplicate_classes, shingle_sets, sketches
 from listsync.llm.near_vectors import near_vector_classes
 from listsync.llm.nearest_vectors import nearest_vectors
-from listsync.llm.packing import LENGTHS, pack_documents, packed_documents_job
+from listsync.llm.packing import LENGTHS, fill_sequences, pack_documents, pack_pieces, packed_documents_job, sequence_cost
 from listsync.llm.token_counts import default_tokenizer_file, document_token_counts
 from listsync.llm.warc import archive_records, read_archived_pages, register_warc
 from listsync.session import fresh_dir
@@ -83,6 +83,41 @@ def test_packing_places_every_word_once(spark):
     assert pack_documents(docs.limit(0), F.col("words")).count() == 0
 
 
+def cheapest_packing(sizes):
+    """Least total cost over all ways to share out the pieces."""
+    every = (1 << len(sizes)) - 1
+    totals = [sum(n for i, n in enumerate(sizes) if chosen >> i & 1) for chosen in range(every + 1)]
+    costs = [next((sequence_cost(n) for n in LENGTHS if n >= t), float("inf")) for t in totals]
+    best = [0.0] * (every + 1)
+    for chosen in range(1, every + 1):
+        first = chosen & -chosen
+        rest = others = chosen ^ first
+        best[chosen] = costs[first] + best[rest]
+        while others:
+            best[chosen] = min(best[chosen], costs[others | first] + best[rest ^ others])
+            others = (others - 1) & rest
+    return best[every]
+
+
+def test_packing_is_close_to_the_cheapest():
+    rng = np.random.default_rng(3)
+    ratios, shortest = [], []
+    for _ in range(40):
+        sizes = sorted(rng.integers(100, 1500, 8).tolist(), reverse=True)
+        best = cheapest_packing(sizes)
+        sequences, offsets, lengths = pack_pieces(sizes)
+        ends = {}
+        for sequence, offset, size in sorted(zip(sequences, offsets, sizes)):
+            assert offset == ends.get(sequence, 0)
+            ends[sequence] = offset + size
+        assert all(ends[i] <= n for i, n in enumerate(lengths))
+        ratios.append(sum(map(sequence_cost, lengths)) / best)
+        shortest.append(fill_sequences(sizes, LENGTHS, False)[0] / best)
+    assert all(a <= b + 1e-9 for a, b in zip(ratios, shortest))
+    assert np.mean(ratios) < 1.03 < np.mean(shortest)
+    assert pack_pieces([600] * 3)[2] == [2048] and pack_pieces([]) == ([], [], [])
+
+
 def test_packed_sequences_hold_no_more_tokens_than_their_length(spark, tmp_path):
     texts = ["unforeseeable Überraschungen, naturalmente! " * n for n in (3, 100, 200, 900)] + ["", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
