@@ -23,7 +23,9 @@ from listsync.session import materialize
 HASHES = 1 << 26      # range of the term hashes
 STEM = 4              # letters of a longer word that make its second term
 TRAINING_ROWS = 20_000  # labelled rows that a model is fitted on at most
-TERMS = 512           # most telling terms that a model keeps
+TERMS = 512           # terms most telling by themselves that a model keeps
+PAIR_TERMS = 2048     # most frequent terms, among which it also looks for telling pairs
+PAIRS = 128           # most telling pairs whose terms it keeps too
 FACTORS = 8
 
 
@@ -82,6 +84,54 @@ def telling_terms(rows: DataFrame, most: int = TERMS) -> list[int]:
     return [r.term for r in found.collect()]
 
 
+def frequent_terms(rows: DataFrame, most: int = PAIR_TERMS) -> list[int]:
+    """The terms that most texts have, but for those that nearly all have."""
+    n = rows.count()
+    found = (rows.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+                 .where((F.col("n") >= 10) & (F.col("n") <= 0.98 * n)).orderBy(F.col("n").desc(), "term").limit(most))
+    return [r.term for r in found.collect()]
+
+
+def telling_pairs(texts: list[np.ndarray], toxic: np.ndarray, terms: list[int], most: int = PAIRS) -> list[tuple[int, int]]:
+    """Pairs of ``terms`` that together say something about the label that they don't say one by one.
+
+    The shares of toxic texts with both terms, one of them and none are
+    compared: without an interaction, both and none add up to the same as the
+    two with one.  Only differences that chance would hardly show among all
+    pairs count, the clearest first.
+    """
+    terms = np.array(sorted(terms), np.int64)
+    toxic = np.asarray(toxic, float)
+    if len(terms) < 2 or not len(toxic) or toxic.min() == toxic.max():
+        return []
+    together = np.zeros((len(terms), len(terms)), np.float32)
+    together_toxic = np.zeros_like(together)
+    for at in range(0, len(texts), 1000):
+        rows, columns = find_terms(texts[at:at + 1000], terms)
+        x = np.zeros((min(1000, len(texts) - at), len(terms)), np.float32)
+        x[rows, columns] = 1
+        together += x.T @ x
+        x = x[toxic[at:at + 1000] == 1]
+        together_toxic += x.T @ x
+    n, seen = np.diag(together).copy(), np.diag(together_toxic).copy()
+    share = toxic.mean()
+    least = 2 * np.log(len(terms) ** 2) + 10
+    found = []
+    for i in range(len(terms) - 1):
+        rest = slice(i + 1, None)
+        both, both_toxic = together[i, rest], together_toxic[i, rest]
+        counts = np.stack([both, n[i] - both, n[rest] - both, len(toxic) - n[i] - n[rest] + both])
+        marked = np.stack([both_toxic, seen[i] - both_toxic, seen[rest] - both_toxic,
+                           toxic.sum() - seen[i] - seen[rest] + both_toxic])
+        shares = marked / np.maximum(counts, 1)
+        gap = shares[0] - shares[1] - shares[2] + shares[3]
+        # Each share varies by chance as its own value or the overall one allows, whichever is more.
+        spread = np.maximum(shares * (1 - shares), share * (1 - share)) / np.maximum(counts, 1)
+        clear = np.where(counts.min(axis=0) >= 5, gap ** 2 / spread.sum(axis=0), 0)
+        found += [(-float(clear[j]), int(terms[i]), int(terms[i + 1 + j])) for j in np.flatnonzero(clear > least)]
+    return [(a, b) for _, a, b in sorted(found)[:most]]
+
+
 def fit_machine(texts: list[np.ndarray], toxic: np.ndarray, terms: list[int], factors: int = FACTORS, epochs: int = 30,
                 rate: float = 0.02, decay: float = 1e-5, seed: int = 5) -> FactorizationMachine:
     """Fit to sets of hashed terms and their 0/1 labels by Adam on small batches; other ``terms`` are left out.
@@ -127,7 +177,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     """Fit a machine to the texts of ``docs`` with a 0/1 ``toxic`` in ``labels``.
 
     At most ``rows`` labelled rows, chosen by a hash of their ids, are fetched,
-    each with its most telling terms only; that bounds the memory of the fit.
+    each with its most telling and most frequent terms only; that bounds the
+    memory of the fit.  The machine keeps the terms that tell most by themselves
+    and those of pairs that tell something only together.
     Null ids and labels are left out; an id with several labels counts as toxic
     if one of them says so.
     """
@@ -136,10 +188,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     labelled = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").limit(rows)
                                .select(hashed_terms(F.col("text")).alias("terms"), F.col("_toxic").alias("toxic")),
                            "labelled_terms")
-    terms = telling_terms(labelled)
-    known = F.array(*[F.lit(t) for t in terms]).cast("array<int>")
+    terms, frequent = telling_terms(labelled), frequent_terms(labelled)
+    known = F.lit(np.array(sorted({*terms, *frequent}), np.int32))
     train = labelled.select(F.array_intersect("terms", known).alias("terms"), "toxic").toPandas()
-    return fit_machine([np.asarray(t, np.int64) for t in train.terms], train.toxic.to_numpy(float), terms)
+    texts, toxic = [np.asarray(t, np.int64) for t in train.terms], train.toxic.to_numpy(float)
+    pairs = telling_pairs(texts, toxic, frequent)
+    return fit_machine(texts, toxic, list({*terms, *(t for pair in pairs for t in pair)}))
 
 
 def toxicity_score(text: Column, machine: FactorizationMachine) -> Column:

@@ -46,6 +46,21 @@ def test_toxicity_learns_a_pair_of_terms(spark):
     assert scored.count() > 150 and wrong == 0
 
 
+def test_toxicity_learns_a_pair_that_is_harmless_alone(spark):
+    """The label says whether a text has both or neither of two words, so neither tells anything by itself."""
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(4000):
+        a, b = rng.integers(0, 2, 2)
+        filler = " ".join(f"f{n}" for n in rng.integers(0, 1500, 30))
+        rows.append((i, f"{filler} {'rude' * a} {'folk' * b}", int(a == b)))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    right = (score_documents(docs, labels).where("held_out").join(labels, "doc_id")
+             .agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).collect()[0][0])
+    assert right > 0.75
+
+
 def test_toxicity_without_labels_or_text(spark, texts):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     rows = score_documents(texts, labels).collect()
