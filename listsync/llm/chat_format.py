@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listsync.llm.corpus import read_corpus
@@ -23,6 +23,11 @@ UNNAMED = "unknown"  # speaker of messages that name none
 START, END = "<|im_start|>", "<|im_end|>"
 
 
+def without_marks(text: Column) -> Column:
+    """``text`` with one more backslash in everything that reads like a start or end mark, so it can be undone."""
+    return F.regexp_replace(text, r"<(\\*)\|im_(start|end)\|>", r"<\\$1|im_$2|>")
+
+
 def rotate_perspectives(turns: DataFrame, messages: int = MESSAGES, narrators: Sequence[str] = NARRATORS) -> DataFrame:
     """A row per conversation, participant and part: conv_id, assistant, part, n_messages, text and learn.
 
@@ -34,7 +39,9 @@ def rotate_perspectives(turns: DataFrame, messages: int = MESSAGES, narrators: S
     end mark included.  A part may have none.
 
     Repeated rows count once.  Messages follow their turn, those without a turn
-    last; equal turns go by speaker and text.  A null text is an empty message,
+    last; equal turns go by speaker and text.  Marks inside a message or name get
+    a backslash (``<\\|im_end|>``), and line breaks in a name become spaces, so no
+    text can pass for another message.  A null text is an empty message,
     a null role the speaker "unknown".  A conversation of narrators only gives
     no rows.  Long conversations are numbered over several tasks, and no group
     holds more than one part.
@@ -52,10 +59,10 @@ def rotate_perspectives(turns: DataFrame, messages: int = MESSAGES, narrators: S
 
     own = F.col("speaker") == F.col("assistant")
     head = (F.when(own, F.lit("assistant")).when(F.col("speaker").isin(*narrators), F.col("speaker"))
-             .otherwise(F.concat(F.lit("user name="), "speaker")))
+             .otherwise(F.concat(F.lit("user name="), without_marks(F.regexp_replace("speaker", r"\R+", " ")))))
     before = F.concat(F.lit(START), head, F.lit("\n"))
     message = F.struct("_at", own.alias("own"), F.char_length(before).alias("skip"),
-                       F.concat(before, "said", F.lit(END + "\n")).alias("text"))
+                       F.concat(before, without_marks(F.col("said")), F.lit(END + "\n")).alias("text"))
     part = lambda at: F.floor((F.col(at) - F.col("_first")) / messages).cast("int")
     until = F.when(F.col("_at") < F.col("_talk"), part("_last")).otherwise(part("_at"))
     parts = (numbered.join(firsts, same).drop("_conv")

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from math import exp, log1p
 
@@ -62,6 +62,19 @@ BOILERPLATE_WORDS = {
     "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notification", "pager", "pagination", "popup",
     "promo", "promotion", "recommended", "related", "replies", "respond", "search", "share", "sharing", "sidebar",
     "signup", "skip", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    # German, Spanish, French, Italian, Portuguese and Dutch names of the same parts.
+    "anzeige", "anzeigen", "fusszeile", "kommentar", "kommentare", "kopfzeile", "seitenleiste", "werbung",
+    "anuncio", "anuncios", "comentario", "comentarios", "navegacion", "publicidad",
+    "commentaire", "commentaires", "publicite", "annuncio", "commenti", "pubblicita",
+    "navegacao", "publicidade", "advertentie", "reacties", "reclame",
+}
+# Words that join the above in names of page parts, such as "comment-list", without saying what the part is about.
+LAYOUT_WORDS = {
+    "area", "article", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "col", "column",
+    "container", "content", "entry", "feed", "fixed", "form", "group", "has", "holder", "icons", "inline", "inner", "is",
+    "item", "items", "js", "left", "link", "links", "list", "main", "media", "module", "news", "outer", "page", "panel",
+    "post", "posts", "primary", "reader", "readers", "region", "right", "row", "secondary", "section", "site", "slot",
+    "stories", "story", "text", "thread", "title", "top", "unit", "user", "users", "wp", "wrap", "wrapper",
 }
 CONTENT_TAGS = {"article", "main"}
 ARTICLE_WORDS = {"article", "articlebody", "entry", "post", "story"}
@@ -115,11 +128,14 @@ class Block:
 
 
 def _open(name: str, attributes: str, parent: Element) -> Element:
-    words = set()
-    for m in NAMES.finditer(attributes):
-        words.update(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", m[1]).lower()))
+    names = [set(re.findall(r"[^\W\d_]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", one).lower()))
+             for m in NAMES.finditer(attributes) for one in m[1].strip("\"'").split()]
+    words = set().union(*names)
     page, own = name in ("body", "html"), name in CONTENT_TAGS
     article = parent.article or own or bool(words & ARTICLE_WORDS) and not page
+    if parent.article:
+        # Sections of an article are named after their subject: "related-work" is none of the page's parts.
+        words = set().union(*(n for n in names if n <= BOILERPLATE_WORDS | LAYOUT_WORDS))
     named = bool(words & BOILERPLATE_WORDS - ({"header"} if article else set()))
     header = name == "header" and not parent.content
     return Element(name, parent.depth + 1, parent, parent.content or own or bool(words & CONTENT_WORDS), article,
@@ -158,6 +174,18 @@ def page_blocks(page: str) -> list[Block]:
     at = Element("", 0, None)
     elements, blocks, block, links, position = [at], [], Block(at), 0, 0
     endless = set()
+    path, opened_as = [at], {}  # open elements by depth; elements by name, the latest last
+
+    def latest(names: Iterable[str]) -> Element | None:
+        """The innermost open element with one of the names."""
+        found = None
+        for n in names:
+            same = opened_as.get(n, [])
+            while same and not (same[-1].depth <= at.depth and path[same[-1].depth] is same[-1]):
+                same.pop()
+            if same and (found is None or same[-1].depth > found.depth):
+                found = same[-1]
+        return found
 
     def text(raw: str) -> None:
         if raw:
@@ -195,10 +223,8 @@ def page_blocks(page: str) -> list[Block]:
             blocks.append(block)
             block, links = None, 0
         if closing:
-            opened = at
-            while opened.parent is not None and opened.name != name:
-                opened = opened.parent
-            if opened.parent is not None:
+            opened = latest([name])
+            if opened is not None:
                 at = opened.parent
                 # Without an end tag, what follows may be the rest of the page, so only here is it known to be unseen.
                 if name in UNSEEN:
@@ -208,12 +234,13 @@ def page_blocks(page: str) -> list[Block]:
                         block = Block(at, opened)
         elif name not in VOID and not (ended and (at.foreign or name in FOREIGN)):
             if name in SELF_CLOSING or at.name == "p" and name not in INLINE:
-                same = at
-                while same.parent is not None and same.name not in {name, "p"} | ENCLOSING:
-                    same = same.parent
-                if same.name in (name, "p") and same.name in SELF_CLOSING:
+                same = latest({name, "p"} | ENCLOSING)
+                if same is not None and same.name in (name, "p") and same.name in SELF_CLOSING:
                     at = same.parent
             at = _open(name, attributes, at)
+            del path[at.depth:]
+            path.append(at)
+            opened_as.setdefault(name, []).append(at)
             at.before = block if name in UNSEEN else None
             elements.append(at)
             if name == "math" and at.parent.name == "span":
