@@ -30,7 +30,7 @@ from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourc
 from pyspark.sql.types import StructType
 
 from listsync.llm.corpus import read_corpus
-from listsync.session import fresh_dir
+from listsync.session import fresh_dir, materialize
 
 COLUMNS = ("record_id string, record_type string, target_uri string, record_date string, refers_to string, "
            "payload_digest string, payload_length long, payload binary")
@@ -245,18 +245,23 @@ def archive_records(pages: DataFrame, least: int = 100) -> DataFrame:
     """A WARC record per page: columns of the format, the payload being the html in UTF-8 (null: empty).
 
     Of pages with equal payloads of at least ``least`` bytes, the one with the
-    smallest page_id is the response and the others revisit it.
+    smallest page_id is the response and the others revisit it.  Rows that repeat
+    its page_id, or have none, are responses too.  Revisits are found from ids and
+    digests alone, so a payload that many pages share is not brought together.
+    All records are dated with the time of the run, in UTC.
     """
     records = (pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
                     .withColumn("digest", F.sha2("payload", 256))
                     .withColumn("payload_length", F.octet_length("payload").cast("long")))
-    first = (records.where(F.col("payload_length") >= least).groupBy("digest")
-                    .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    revisit = F.col("first") != F.col("page_id")
+    digests = materialize(records.where(F.col("payload_length") >= least).select("page_id", "digest"), "page_digests")
+    first = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    again = digests.join(first, "digest").where("page_id != first").select("page_id", "digest", "first").distinct()
+    revisit = F.col("first").isNotNull()
+    now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     urn = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))
-    return records.join(first, "digest", "left").select(
+    return records.join(again, ["page_id", "digest"], "left").select(
         urn("page_id").alias("record_id"), F.when(revisit, "revisit").otherwise("response").alias("record_type"),
-        F.col("url").alias("target_uri"), F.when(revisit, urn("first")).alias("refers_to"),
+        F.col("url").alias("target_uri"), now.alias("record_date"), F.when(revisit, urn("first")).alias("refers_to"),
         F.concat(F.lit("sha256:"), "digest").alias("payload_digest"), "payload_length",
         F.when(revisit, F.lit(None)).otherwise(F.col("payload")).alias("payload"))
 

@@ -1,11 +1,14 @@
 """Mixing, packing, archives, near duplicates and vector search on small rows made up for these tests."""
 
 import hashlib
+import io
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import EqualTo
+from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from listsync.llm.mixing import mix_documents, mix_sources, route_words, source_targets
@@ -15,7 +18,7 @@ from listsync.llm.near_vectors import near_vector_classes
 from listsync.llm.nearest_vectors import nearest_vectors
 from listsync.llm.packing import LENGTHS, fill_sequences, pack_documents, pack_pieces, packed_documents_job, sequence_cost
 from listsync.llm.token_counts import default_tokenizer_file, document_token_counts
-from listsync.llm.warc import archive_records, read_archived_pages, register_warc
+from listsync.llm.warc import WarcReader, archive_records, read_archived_pages, read_records, record_bytes, register_warc
 from listsync.session import fresh_dir
 
 
@@ -146,6 +149,36 @@ def test_archived_pages_come_back(spark, compression):
         assert (back[page].record_type, back[page].refers_to) == (("revisit", 2) if revisit else ("response", None))
 
 
+def test_archives_date_their_records_and_skip_unwanted_payloads(spark):
+    register_warc(spark)
+    folder = fresh_dir(spark, "archive_test")
+    pages = spark.createDataFrame([(1, "a", "x" * 500), (1, "a", "x" * 500), (2, "b", "x" * 500), (None, "c", "x" * 500)],
+                                  "page_id long, url string, html string")
+    archive_records(pages).write.format("warc").mode("append").save(folder)
+    found = spark.read.format("warc").load(folder)
+    kinds = found.groupBy("record_type").count().collect()
+    assert {r.record_type: r["count"] for r in kinds} == {"response": 3, "revisit": 1}
+    assert found.where(F.col("record_date").rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ$")).count() == 4
+    archive_records(pages.limit(0)).write.format("warc").mode("append").save(fresh_dir(spark, "archive_test"))
+
+    class Counted(io.BytesIO):
+        taken = 0
+
+        def read(self, n=-1):
+            self.taken += n
+            return super().read(n)
+
+    records = b"".join(record_bytes({"record_id": str(i), "record_type": kind, "payload": b"y" * 1000})
+                       for i, kind in enumerate(["response", "resource", "response"]))
+    reader = WarcReader(StructType(), {})
+    other = EqualTo(("payload_length",), 1000)
+    assert list(reader.pushFilters([EqualTo(("record_type",), "resource"), other])) == [other]
+    for with_payload, taken in ((True, 1000), (False, 0)):
+        stream = Counted(records)
+        assert [r["record_id"] for r in read_records(stream, reader.wanted, with_payload)] == ["1"]
+        assert stream.taken == taken
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(500)]
