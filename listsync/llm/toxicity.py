@@ -92,6 +92,13 @@ def frequent_terms(rows: DataFrame, most: int = PAIR_TERMS) -> list[int]:
     return [r.term for r in found.collect()]
 
 
+def text_bits(rows: np.ndarray, columns: np.ndarray, texts: int, terms: int) -> np.ndarray:
+    """A row of bits per term that marks the texts with it, in words of 64."""
+    bits = np.zeros((terms, -(-texts // 64) * 8), np.uint8)
+    np.bitwise_or.at(bits, (columns, rows // 8), (1 << rows % 8).astype(np.uint8))
+    return bits.view(np.uint64)
+
+
 def telling_pairs(texts: list[np.ndarray], toxic: np.ndarray, terms: list[int], most: int = PAIRS) -> list[tuple[int, int]]:
     """Pairs of ``terms`` that together say something about the label that they don't say one by one.
 
@@ -104,26 +111,23 @@ def telling_pairs(texts: list[np.ndarray], toxic: np.ndarray, terms: list[int],
     toxic = np.asarray(toxic, float)
     if len(terms) < 2 or not len(toxic) or toxic.min() == toxic.max():
         return []
-    together = np.zeros((len(terms), len(terms)), np.float32)
-    together_toxic = np.zeros_like(together)
-    for at in range(0, len(texts), 1000):
-        rows, columns = find_terms(texts[at:at + 1000], terms)
-        x = np.zeros((min(1000, len(texts) - at), len(terms)), np.float32)
-        x[rows, columns] = 1
-        together += x.T @ x
-        x = x[toxic[at:at + 1000] == 1]
-        together_toxic += x.T @ x
-    n, seen = np.diag(together).copy(), np.diag(together_toxic).copy()
+    # A bit per text for each term, so that counting common texts takes little memory.
+    rows, columns = find_terms(texts, terms)
+    marked_rows = np.cumsum(toxic).astype(int) - 1
+    among_toxic = toxic[rows] == 1
+    every = text_bits(rows, columns, len(texts), len(terms))
+    marked = text_bits(marked_rows[rows[among_toxic]], columns[among_toxic], int(toxic.sum()), len(terms))
+    n, seen = [np.bitwise_count(bits).sum(axis=1, dtype=int) for bits in (every, marked)]
     share = toxic.mean()
     least = 2 * np.log(len(terms) ** 2) + 10
     found = []
     for i in range(len(terms) - 1):
         rest = slice(i + 1, None)
-        both, both_toxic = together[i, rest], together_toxic[i, rest]
+        both, both_toxic = [np.bitwise_count(bits[i] & bits[rest]).sum(axis=1, dtype=int) for bits in (every, marked)]
         counts = np.stack([both, n[i] - both, n[rest] - both, len(toxic) - n[i] - n[rest] + both])
-        marked = np.stack([both_toxic, seen[i] - both_toxic, seen[rest] - both_toxic,
-                           toxic.sum() - seen[i] - seen[rest] + both_toxic])
-        shares = marked / np.maximum(counts, 1)
+        toxic_counts = np.stack([both_toxic, seen[i] - both_toxic, seen[rest] - both_toxic,
+                                 toxic.sum() - seen[i] - seen[rest] + both_toxic])
+        shares = toxic_counts / np.maximum(counts, 1)
         gap = shares[0] - shares[1] - shares[2] + shares[3]
         # Each share varies by chance as its own value or the overall one allows, whichever is more.
         spread = np.maximum(shares * (1 - shares), share * (1 - share)) / np.maximum(counts, 1)
@@ -190,8 +194,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
                            "labelled_terms")
     terms, frequent = telling_terms(labelled), frequent_terms(labelled)
     known = F.lit(np.array(sorted({*terms, *frequent}), np.int32))
-    train = labelled.select(F.array_intersect("terms", known).alias("terms"), "toxic").toPandas()
-    texts, toxic = [np.asarray(t, np.int64) for t in train.terms], train.toxic.to_numpy(float)
+    train = labelled.select(F.array_intersect("terms", known).alias("terms"), "toxic").toArrow()
+    texts = []
+    for chunk in train["terms"].chunks:
+        texts += np.split(chunk.flatten().to_numpy(), np.diff(chunk.offsets).cumsum())[:-1]
+    toxic = train["toxic"].to_numpy().astype(float)
     pairs = telling_pairs(texts, toxic, frequent)
     return fit_machine(texts, toxic, list({*terms, *(t for pair in pairs for t in pair)}))
 
