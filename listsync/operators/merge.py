@@ -161,9 +161,11 @@ def number_inserts(diff: DataFrame, base: Column, id_col: str = "s_ent_num",
     ``diff`` should be written first (see ``listsync.session.materialize``), as it is read twice.
     """
     is_insert = F.col("action") == "insert"
-    inserts = assign_consecutive_ids(diff.where(is_insert), [SOURCE_PREFIX + c for c in order], base, id_col)
+    # Inserts have no list row, so its many columns needn't be sorted and written with them.
+    from_source = [c for c in diff.columns if not c.startswith(TARGET_PREFIX)]
+    inserts = assign_consecutive_ids(diff.where(is_insert).select(*from_source), [SOURCE_PREFIX + c for c in order], base, id_col)
     rest = diff.where(~is_insert | F.col("action").isNull()).withColumn(id_col, F.lit(None).cast("long"))
-    return rest.unionByName(inserts)
+    return rest.unionByName(inserts, allowMissingColumns=True)
 
 
 def scope(target: DataFrame, group_col: str, group) -> tuple[DataFrame, DataFrame]:

@@ -88,10 +88,16 @@ def reference_overflow_entities(feed_refs: DataFrame, limit: int = config.REFERE
             .withColumn("joined_length", F.least("joined_length", F.lit(2**31 - 1)).cast("int")))
 
 
-def ownership_snapshot(tables: Tables, notice: str = config.REFERENCE_NOTICE) -> Snapshot:
-    """Names of owned or controlled entities without original-script aliases, with references."""
+def ownership_snapshot(tables: Tables, notice: str = config.REFERENCE_NOTICE, staged: bool = False) -> Snapshot:
+    """Names of owned or controlled entities without original-script aliases, with references.
+
+    With ``staged=True`` the selected names are written once to the shared
+    folder, and the rows and the quarantine are both read from there.
+    """
     entities = owned_controlled_entities(tables.feed_entities, tables.feed_categories).select("entity_id")
     names = non_osn_names(tables.feed_names.join(entities, "entity_id", "left_semi"), tables.feed_alt_names)
+    if staged:
+        names = materialize(names.select("entity_id", "name", "alt_num", "updated_date"), "ownership_names")
     groups, quarantine = name_groups(names)
     refs = entity_reference_string(tables.feed_refs.join(entities, "entity_id", "left_semi"),
                                    notice)

@@ -80,7 +80,7 @@ def run_sync(tables: Tables, store: ListStore, clock: RunClock = RunClock(), gro
     if "main" in lists:
         snapshots["main"] = main_snapshot(tables, staged=True)
     if "ownership" in lists:
-        snapshots["ownership"] = ownership_snapshot(tables)
+        snapshots["ownership"] = ownership_snapshot(tables, staged=True)
     if on_malformed == "fail":
         for name, snapshot in snapshots.items():
             if not snapshot.set_aside.isEmpty():
