@@ -4,7 +4,7 @@ import pytest
 from compare import data_dir
 from listsync.operators.merge import MalformedFeedError
 from listsync.operators.similarity import trigrams
-from listsync.plans.name_matching import message_parties, screen_messages_against_lists
+from listsync.plans.name_matching import further_entries, message_parties, screen_messages_against_lists
 from listsync.plans.main_flow import main_snapshot
 from listsync.plans.snapshot import RunClock
 from listsync.plans.sync_run import continue_published, published_list, published_log, published_version, run_identity, run_sync
@@ -37,6 +37,18 @@ def test_short_names_hit_equal_names(spark):
     assert spark.createDataFrame([("ab",)], "n string").select(trigrams("n")).collect()[0][0] == []
 
 
+def test_a_common_name_gives_a_row_per_payment_and_entry_not_per_pair(spark):
+    """Thirty made-up payments of one party whose made-up name twenty entries bear, some in capitals."""
+    messages = spark.createDataFrame([(i, "r", "c", None, "<Dbtr><Nm>Norban Semgum</Nm></Dbtr>") for i in range(30)], PAY_MESSAGES)
+    entries = spark.createDataFrame([list_row(i, 1, "NORBAN SEMGUM " if i % 2 else "Norban Semgum", "1", "20260101", "N") for i in range(20)]
+                                    + [list_row(99, 1, "Someone Else", "1", "20260101", "N")], LIST_ENTRIES)
+    hits = screen_messages_against_lists(messages, entries)
+    assert sorted((h.id, h.listed_name, h.ent_num, h.entries, h.similarity) for h in hits.collect()) == [
+        (i, "norban semgum", 0, 20, 1.0) for i in range(30)]
+    assert sorted((e.listed_name, e.ent_num, e.spec_name) for e in further_entries(hits, entries).collect()) == [
+        ("norban semgum", i, "NORBAN SEMGUM" if i % 2 else "Norban Semgum") for i in range(1, 20)]
+
+
 def test_malformed_feed_rows_stop_hold_or_delete(spark):
     """Entries made up for a candidate with a wide address and one without a date."""
     tables = Tables(spark, data_dir("sf0.01"))
