@@ -9,6 +9,9 @@ repeats tasks of one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +24,33 @@ from listsync.llm.toxicity import learn_toxicity, toxicity_score
 from listsync.session import materialize
 
 
+BATCH_BYTES = "2m"  # of the rows handed to Python at a time; the value affects memory and speed only
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """``stage``, with texts handed to Python by their size instead of ten thousand at a time.
+
+    Executors and their Python workers each hold a batch in several copies.  The
+    session keeps the setting, since the stage's result is computed when it is written.
+    """
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        return stage(spark, docs, tables_dir)
+
+    return bounded
+
+
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that are more likely clean than toxic, by what the labels table marks."""
     machine = learn_toxicity(docs, read_corpus(spark, tables_dir, "labels"))
     return docs.where(toxicity_score(F.col("text"), machine) < 0.5)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row of each near-duplicate class, also where rows repeat a doc_id or have none.
 
@@ -43,12 +67,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return rows.join(first, "place", "left_semi").select("row.*")
 
 
+@in_small_batches
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document as often as the mix of its source takes it."""
     mixed = mix_documents(docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")).where("mix_copies > 0")
     return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select("row.*")
 
 
+@in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The sequence and offset of every piece of every document."""
     return pack_documents_by_tokens(docs, default_tokenizer_file())

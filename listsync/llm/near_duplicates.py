@@ -41,7 +41,7 @@ REGISTERS = BANDS * ROWS
 BASE, RATE, TOP = 1.1, 20.0, 255  # registers are floor(1 - log_BASE(hash)), hashes exponential with RATE, within 0..TOP
 COMMON = 50  # shingles of more documents than this are common; the value affects speed only
 SIZE_STEP = 1.1  # ratio between classes of set sizes
-CHARACTERS = 1_000_000  # of the texts sketched at a time
+CHARACTERS = 250_000  # of the texts sketched at a time
 MARGIN = 0.15  # five standard errors of the similarity estimated from the registers
 
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))

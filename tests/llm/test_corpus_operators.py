@@ -5,6 +5,7 @@ import io
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import EqualTo
@@ -327,3 +328,22 @@ def test_the_same_copy_stays_however_rows_are_stored(spark):
     assert mixed.columns == docs.columns and mixed.count() > 0
     for _, stage in corpus_pipeline.STAGES[1:]:
         assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_stages_hand_long_texts_to_python_a_few_at_a_time(spark):
+    texts = spark.range(0, 400, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 10_000).alias("text"))
+
+    def characters(batches):
+        for batch in batches:
+            yield pd.DataFrame({"rows": [len(batch)], "characters": [batch.text.str.len().sum()]})
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None)
+    try:
+        stage = corpus_pipeline.in_small_batches(lambda spark, docs, _: docs.mapInPandas(characters, "rows long, characters long"))
+        seen = stage(spark, texts, "").collect()
+    finally:
+        if before is None:
+            spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+        else:
+            spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", before)
+    assert sum(r.rows for r in seen) == 400 and max(r.characters for r in seen) < 3_000_000
