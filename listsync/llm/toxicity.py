@@ -27,6 +27,7 @@ TERMS = 512           # terms most telling by themselves that a model keeps
 PAIR_TERMS = 2048     # most frequent terms, among which it also looks for telling pairs
 PAIRS = 128           # most telling pairs whose terms it keeps too
 FACTORS = 8
+LOOKED_UP = 256       # texts whose terms are looked up at a time; the value affects memory and speed only
 
 
 def hashed_terms(text: Column) -> Column:
@@ -68,6 +69,15 @@ def find_terms(texts: list[np.ndarray], terms: np.ndarray) -> tuple[np.ndarray,
     return rows[found], at[found]
 
 
+def first_terms(counted: DataFrame, order: list[Column], most: int) -> list[int]:
+    """The first ``most`` terms of ``counted`` in the given order.
+
+    They are gathered into one row on the executors.  Fetched as rows, the
+    driver would get the first ``most`` of every partition and choose itself.
+    """
+    return counted.orderBy(*order).limit(most).agg(F.collect_list("term")).collect()[0][0]
+
+
 def telling_terms(rows: DataFrame, most: int = TERMS) -> list[int]:
     """Terms of at least three texts whose presence depends most on the label (chi-squared).
 
@@ -78,24 +88,30 @@ def telling_terms(rows: DataFrame, most: int = TERMS) -> list[int]:
         return []
     share = toxic / n
     gap = F.pow(F.col("seen") - F.col("n") * share, 2) / F.col("n") * (1 + F.col("n") / F.greatest(F.lit(1), n - F.col("n")))
-    found = (rows.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-                 .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("seen")).where("n >= 3")
-                 .orderBy(gap.desc(), "term").limit(most))
-    return [r.term for r in found.collect()]
+    counted = (rows.select("toxic", F.explode("terms").alias("term")).groupBy("term")
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("seen")).where("n >= 3"))
+    return first_terms(counted, [gap.desc(), F.col("term")], most)
 
 
 def frequent_terms(rows: DataFrame, most: int = PAIR_TERMS) -> list[int]:
     """The terms that most texts have, but for those that nearly all have."""
     n = rows.count()
-    found = (rows.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-                 .where((F.col("n") >= 10) & (F.col("n") <= 0.98 * n)).orderBy(F.col("n").desc(), "term").limit(most))
-    return [r.term for r in found.collect()]
+    counted = (rows.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+                   .where((F.col("n") >= 10) & (F.col("n") <= 0.98 * n)))
+    return first_terms(counted, [F.col("n").desc(), F.col("term")], most)
+
 
+def text_bits(texts: list[np.ndarray], terms: np.ndarray) -> np.ndarray:
+    """A row of bits per term that marks the texts with it, in words of 64.
 
-def text_bits(rows: np.ndarray, columns: np.ndarray, texts: int, terms: int) -> np.ndarray:
-    """A row of bits per term that marks the texts with it, in words of 64."""
-    bits = np.zeros((terms, -(-texts // 64) * 8), np.uint8)
-    np.bitwise_or.at(bits, (columns, rows // 8), (1 << rows % 8).astype(np.uint8))
+    Only some texts are looked up at a time, as the places of all their terms
+    would take many times the memory of the bits.
+    """
+    bits = np.zeros((len(terms), -(-len(texts) // 64) * 8), np.uint8)
+    for start in range(0, len(texts), LOOKED_UP):
+        rows, columns = find_terms(texts[start:start + LOOKED_UP], terms)
+        rows = rows + start
+        np.bitwise_or.at(bits, (columns, rows // 8), (1 << rows % 8).astype(np.uint8))
     return bits.view(np.uint64)
 
 
@@ -112,11 +128,8 @@ def telling_pairs(texts: list[np.ndarray], toxic: np.ndarray, terms: list[int],
     if len(terms) < 2 or not len(toxic) or toxic.min() == toxic.max():
         return []
     # A bit per text for each term, so that counting common texts takes little memory.
-    rows, columns = find_terms(texts, terms)
-    marked_rows = np.cumsum(toxic).astype(int) - 1
-    among_toxic = toxic[rows] == 1
-    every = text_bits(rows, columns, len(texts), len(terms))
-    marked = text_bits(marked_rows[rows[among_toxic]], columns[among_toxic], int(toxic.sum()), len(terms))
+    every = text_bits(texts, terms)
+    marked = text_bits([texts[i] for i in np.flatnonzero(toxic == 1)], terms)
     n, seen = [np.bitwise_count(bits).sum(axis=1, dtype=int) for bits in (every, marked)]
     share = toxic.mean()
     least = 2 * np.log(len(terms) ** 2) + 10
@@ -147,8 +160,7 @@ def fit_machine(texts: list[np.ndarray], toxic: np.ndarray, terms: list[int], fa
         certain = 30.0 if len(toxic) and toxic[0] else -30.0
         return FactorizationMachine(np.zeros(0, np.int64), certain, np.zeros(0), np.zeros((0, factors)))
     kept = np.array(sorted(terms), np.int64)
-    rows, columns = find_terms(texts, kept)
-    starts = np.searchsorted(rows, np.arange(len(texts) + 1))
+    bits = text_bits(texts, kept).view(np.uint8)
     rng = np.random.default_rng(seed)
     # One row per term: its weight, then its factors; the last row's first column is the bias.
     p = np.zeros((len(kept) + 1, 1 + factors), np.float32)
@@ -158,9 +170,7 @@ def fit_machine(texts: list[np.ndarray], toxic: np.ndarray, terms: list[int], fa
     for _ in range(epochs):
         order = rng.permutation(len(texts))
         for batch in np.array_split(order, -(-len(order) // 256)):
-            x = np.zeros((len(batch), len(kept)), np.float32)
-            for i, r in enumerate(batch):
-                x[i, columns[starts[r]:starts[r + 1]]] = 1
+            x = np.ascontiguousarray((bits[:, batch // 8] >> (batch % 8).astype(np.uint8) & 1).T, np.float32)
             v = p[:-1, 1:]
             sums = x @ v
             z = p[-1, 0] + x @ p[:-1, 0] + ((sums ** 2).sum(axis=1) - x @ (v ** 2).sum(axis=1)) / 2

@@ -1,6 +1,7 @@
 """Token counts, toxicity, main text and chat format on small rows made up for these tests."""
 
 import os
+import tracemalloc
 from itertools import product
 from math import exp, log1p
 from time import process_time
@@ -13,7 +14,8 @@ from tokenizers import Tokenizer
 from listsync.llm.chat_format import END, rotate_perspectives
 from listsync.llm.main_text import content_side, main_text, page_main_text
 from listsync.llm.token_counts import document_token_counts
-from listsync.llm.toxicity import FactorizationMachine, held_out, learn_toxicity, score_documents
+from listsync.llm.toxicity import (FactorizationMachine, fit_machine, held_out, learn_toxicity, score_documents,
+                                   telling_pairs)
 
 TEXTS = ["Plain words, isn't it?", "", None, "  two  spaces\n\n\tand tabs ", "<|endoftext|>a<|endoftext|> b", "½ x² \x1c\x85 é",
          "日本語 テスト हिन्दी ١٢٣", "\U0001F600 unseenwordzzz " * 3, "word " * 30_000, "Plain words, isn't it?"]
@@ -62,6 +64,20 @@ def test_toxicity_learns_a_pair_that_is_harmless_alone(spark):
     assert right > 0.75
 
 
+def test_toxicity_fit_takes_less_memory_than_its_texts():
+    rng = np.random.default_rng(3)
+    texts = [np.flatnonzero(rng.random(1000) < 0.4).astype(np.int32) for _ in range(6000)]
+    toxic = np.array([(5 in t) != (9 in t) for t in texts], float)
+    tracemalloc.start()
+    pairs = telling_pairs(texts, toxic, list(range(1000)))
+    machine = fit_machine(texts, toxic, list(range(100)), epochs=5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pairs[0] == (5, 9)
+    assert ((machine.score(texts) >= 0.5) == toxic).mean() > 0.9
+    assert peak < sum(t.nbytes for t in texts)
+
+
 def test_toxicity_without_labels_or_text(spark, texts):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     rows = score_documents(texts, labels).collect()
