@@ -199,6 +199,33 @@ def _reach(apart: Column, similarity: float) -> Column:
     return F.floor((100 + percent) * (F.col("n") - apart) / percent) - F.col("n")
 
 
+def with_first(members: DataFrame) -> DataFrame:
+    """``members`` (bucket, id and n, the bucket's size) with ``first``, the document that its bucket is compared with.
+
+    That is the one that meets most others in all its buckets, which in a group
+    of loose copies is close to what they are copies of.  One chosen by its id
+    may be a copy that few others are similar to.
+    """
+    met = members.groupBy("id").agg(F.sum("n").alias("met"))
+    first = (members.join(met, "id").groupBy("bucket")
+                    .agg(F.min(F.struct((-F.col("met")).alias("order"), "id")).alias("least"))
+                    .select("bucket", F.col("least.id").alias("first")))
+    return members.join(first, "bucket").select("bucket", "id", "first")
+
+
+def mixed_buckets(placed: DataFrame) -> DataFrame:
+    """The members (bucket, id, component) of buckets with several components, and ``main``, the component of most of them.
+
+    A pair across components has a member outside any one of them; outside the
+    largest are the fewest, whichever document the bucket begins with.
+    """
+    sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    several = (sizes.groupBy("bucket").agg(F.count(F.lit(1)).alias("components"),
+                                           F.max(F.struct("n", "component")).alias("largest"))
+                    .where("components > 1").select("bucket", F.col("largest.component").alias("main")))
+    return placed.join(several, "bucket").select("bucket", "id", "component", "main")
+
+
 def _pairs_across(mixed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``a``, ``b`` of different components that may be similar.
 
@@ -256,24 +283,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
     band = lambda b: F.xxhash64(F.lit(b), F.substring("registers", b * ROWS + 1, ROWS))
     banded = classes.select("id", F.explode(F.array(*[band(b) for b in range(BANDS)])).alias("bucket"))
-    first = (banded.groupBy("bucket").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
-                   .where("n > 1").drop("n"))
-    shared = materialize(banded.join(first, "bucket"), "sketch_buckets")
+    sizes = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = materialize(with_first(materialize(banded.join(sizes, "bucket"), "sketch_buckets")), "sketch_buckets")
 
     stars = shared.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     stars = materialize(_likely(stars, classes, similarity), "near_duplicate_candidates")
     links = _verified(stars, _sets_of(stars.select(F.explode(F.array("a", "b")).alias("id")), docs), similarity)
     found = linked_components(materialize(thinned_links(links), "near_duplicate_links"))
 
-    # A pair across components has a member outside the component of its bucket's first document, which is done with.
-    placed = (shared.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-                    .join(found.select(F.col("id").alias("first"), F.col("component").alias("main")), "first", "left")
-                    .withColumn("main", F.coalesce("main", "first")))
-    placed = placed.where("id != first")
-    several = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                     .where("low < high"))
-    mixed = materialize(placed.join(several, "bucket", "left_semi")
-                              .select("bucket", "id", "component", "main"), "mixed_buckets")
+    # Each bucket's first document has been compared with all others there.
+    placed = (shared.where("id != first").join(found, "id", "left")
+                    .select("bucket", "id", F.coalesce("component", "id").alias("component")))
+    mixed = materialize(mixed_buckets(placed), "mixed_buckets")
     sets = _sets_of(mixed, docs)
     across = materialize(_likely(_pairs_across(mixed, sets, similarity), classes, similarity),
                          "near_duplicate_candidates")

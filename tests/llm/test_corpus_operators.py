@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 import corpus_pipeline
 from listsync.llm.mixing import mix_documents, mix_sources, route_words, source_targets
 from listsync.llm.components import thinned_links
-from listsync.llm.near_duplicates import near_duplicate_classes, shingle_sets, sketches
+from listsync.llm.near_duplicates import mixed_buckets, near_duplicate_classes, shingle_sets, sketches, with_first
 from listsync.llm.near_vectors import near_vector_classes
 from listsync.llm.nearest_vectors import nearest_vectors
 from listsync.llm.packing import LENGTHS, fill_sequences, pack_documents, pack_pieces, packed_documents_job, sequence_cost
@@ -347,3 +347,17 @@ def test_stages_hand_long_texts_to_python_a_few_at_a_time(spark):
         else:
             spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", before)
     assert sum(r.rows for r in seen) == 400 and max(r.characters for r in seen) < 3_000_000
+
+
+def test_buckets_are_compared_with_the_document_that_meets_most_others(spark):
+    members = spark.createDataFrame([(1, 10, 3), (1, 20, 3), (1, 30, 3), (2, 20, 2), (2, 40, 2), (3, 30, 2), (3, 50, 2), (4, 30, 2),
+                                     (4, 60, 2)], "bucket long, id long, n long")
+    first = {r.bucket: r.first for r in with_first(members).collect()}
+    assert first == {1: 30, 2: 20, 3: 30, 4: 30}
+
+
+def test_pairs_across_start_outside_the_largest_component(spark):
+    placed = spark.createDataFrame([(1, 1, 1), (1, 2, 2), (1, 3, 2), (1, 4, 2), (2, 5, 5), (2, 6, 5)],
+                                   "bucket long, id long, component long")
+    rows = mixed_buckets(placed).collect()
+    assert sorted(r.id for r in rows) == [1, 2, 3, 4] and {r.main for r in rows} == {2}
